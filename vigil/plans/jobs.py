@@ -254,3 +254,21 @@ def icu_arrest_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_by_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job with statics joined on subject and stay."""
     return ft.run_feature_job(spark, data_dir, study=STUDY, by_stay=True)
+
+
+# Delimited text --------------------------------------------------------
+
+
+def csv_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ICU stays written as headed delimited text and read back with declared types.
+
+    The text goes to a fresh folder under the shared checkpoint folder; the
+    read uses the declared schema and fails on any unparsable field.
+    """
+    from vigil.session import fresh_path
+    from vigil.sources.schemas import schema_of
+    from vigil.sources.text import read_delimited, write_delimited
+
+    path = fresh_path(spark, "icustays_text")
+    write_delimited(_tables(spark, data_dir).icustays, path)
+    return read_delimited(spark, path, schema_of("icustays"))
