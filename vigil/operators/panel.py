@@ -28,6 +28,7 @@ from vigil.functions.time import shift_hours
 from vigil.operators.binning import carry_forward
 from vigil.operators.cohort import cohort_stays
 from vigil.operators.signals import lookback_readings
+from vigil.session import materialize
 from vigil.study import DEFAULT_STUDY, StudyDesign
 
 STAY_KEY = ["subject_id", "stay_id"]
@@ -101,6 +102,7 @@ def panel_stages(
     study: StudyDesign = DEFAULT_STUDY,
     per_anchor: bool = False,
     scope: str = ARM_SCOPE,
+    reuse: bool = True,
 ) -> DataFrame:
     """The panel with every stage of each signal's value kept side by side.
 
@@ -108,6 +110,11 @@ def panel_stages(
     (after carrying forward), ``S__stay`` (series mean of the carried
     values), ``S__fallback`` (the scope's mean) and ``S`` (final value).
     Rows are the newest ``cutoff + 1`` bins of every series.
+
+    The fallback mean is a second pass over the carried panel; with
+    ``reuse`` the carried panel (a few rows per series, far smaller than
+    the chart table) is written once to the shared folder so the chart
+    table is scanned once.
     """
     if scope not in (ARM_SCOPE, ALL_SCOPE):
         raise ValueError(f"unknown imputation scope {scope!r}")
@@ -119,6 +126,8 @@ def panel_stages(
         *[F.col(n).alias(f"{n}__obs") for n in names],
         *[carry_forward(n, keys).alias(f"{n}__carried") for n in names],
     ).where(F.col("bin_hour") <= F.lit(study.cutoff))
+    if reuse:
+        carried = materialize(carried, "carried_panel")
 
     whole_series = Window.partitionBy(*keys)
     staged = carried.withColumns(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import binning, cohort, panel, signals, static
 from vigil.plans import feature_table as ft
+from vigil.session import materialize
 from vigil.sources.tables import ClinicalTables
 from vigil.study import DEFAULT_STUDY, single_policy
 
@@ -23,7 +24,9 @@ def _tables(spark: SparkSession, data_dir: str) -> ClinicalTables:
 
 
 def _cohort(t: ClinicalTables) -> DataFrame:
-    return cohort.study_cohort(t.procedureevents, t.icustays, STUDY)
+    # Written once: later steps read it several times (both arms, the
+    # control exclusion, the statics), and the control draw must be shared.
+    return materialize(cohort.study_cohort(t.procedureevents, t.icustays, STUDY), "study_cohort")
 
 
 # Cohorts ---------------------------------------------------------------
