@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -22,14 +25,14 @@ def _col(c: Column | str) -> Column:
 def truncate_to_second(c: Column | str) -> Column:
     """Drop the fraction of a second of a zone-less timestamp."""
     c = _col(c)
-    frac = F.pmod(F.timestamp_diff("MICROSECOND", _EPOCH, c), F.lit(MICROS_PER_SECOND))
+    frac = F.pmod(F.timestamp_diff("MICROSECOND", _epoch(), c), F.lit(MICROS_PER_SECOND))
     return F.timestamp_add("MICROSECOND", -frac, c)
 
 
 def truncate_to_hour(c: Column | str) -> Column:
     """Truncate a zone-less timestamp to its clock hour."""
     c = _col(c)
-    frac = F.pmod(F.timestamp_diff("MICROSECOND", _EPOCH, c), F.lit(MICROS_PER_HOUR))
+    frac = F.pmod(F.timestamp_diff("MICROSECOND", _epoch(), c), F.lit(MICROS_PER_HOUR))
     return F.timestamp_add("MICROSECOND", -frac, c)
 
 
