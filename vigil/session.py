@@ -41,3 +41,33 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def recommended_conf() -> dict[str, str]:
+    """Session settings the jobs are designed for on a cluster.
+
+    Adaptive execution re-plans joins from measured sizes (broadcast only
+    what is measured small), splits skewed stays in shuffle joins and
+    coalesces small shuffle partitions.  Streaming state lives in RocksDB so
+    the case-anchor deduplication state is not bounded by executor heap.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
+def build_session(app_name: str = "vigil", master: str | None = None) -> SparkSession:
+    """A session with ``recommended_conf``; ``spark.checkpoint.dir`` comes from the cluster."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    for key, value in recommended_conf().items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
