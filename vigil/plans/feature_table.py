@@ -52,9 +52,16 @@ def feature_table(
     return joined.select(*FEATURE_COLUMNS)
 
 
-def write_feature_table(df: DataFrame, path: str) -> None:
-    """Write the feature table as headed delimited text, nulls as empty fields."""
-    write_delimited(df.select(*FEATURE_COLUMNS), path)
+def write_feature_table(df: DataFrame, path: str, sort: bool = True) -> None:
+    """Write the feature table as headed delimited text, nulls as empty fields.
+
+    With ``sort`` the files are ordered by subject, stay and bin (a range-
+    partitioned sort, so each output file holds a contiguous key range).
+    """
+    out = df.select(*FEATURE_COLUMNS)
+    if sort:
+        out = out.orderBy("subject_id", "stay_id", "bin_hour")
+    write_delimited(out, path)
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
