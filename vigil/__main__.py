@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "features":
         from vigil.plans.feature_table import run_feature_job
 
-        table = run_feature_job(spark, args.data, args.out, by_stay=args.by_stay)
+        table = run_feature_job(spark, args.data, args.out, by_stay=args.by_stay, sort=True)
         print(json.dumps({"rows": table.count(), "path": args.out}))
     else:
         from vigil.plans.learning import arrest_classifier_training

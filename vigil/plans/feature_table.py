@@ -52,7 +52,7 @@ def feature_table(
     return joined.select(*FEATURE_COLUMNS)
 
 
-def write_feature_table(df: DataFrame, path: str, sort: bool = True) -> None:
+def write_feature_table(df: DataFrame, path: str, sort: bool = False) -> None:
     """Write the feature table as headed delimited text, nulls as empty fields.
 
     With ``sort`` the files are ordered by subject, stay and bin (a range-
@@ -75,6 +75,7 @@ def run_feature_job(
     output_path: str | None = None,
     study: StudyDesign = DEFAULT_STUDY,
     by_stay: bool = False,
+    sort: bool = False,
 ) -> DataFrame:
     """Run the whole job and return the written table, read back.
 
@@ -82,11 +83,12 @@ def run_feature_job(
     static attributes both use it (and the control draw must be the same in
     both).  The feature table goes to ``output_path`` (a fresh folder under
     the shared folder by default); reading it back cuts the lineage for the
-    training steps that follow.
+    training steps that follow.  ``sort`` orders the written files by key,
+    for readers of the text; the training steps do not need it.
     """
     tables = ClinicalTables(spark, data_dir)
     cohort = materialize(cohort_of(tables, study), "study_cohort")
     table = feature_table(tables, cohort, study, by_stay)
     path = output_path or fresh_path(spark, "feature_table")
-    write_feature_table(table, path)
+    write_feature_table(table, path, sort)
     return read_feature_table(spark, path)
