@@ -1,26 +1,38 @@
-"""Two-class arrest classifier on sequence samples, with Spark MLlib.
+"""Two-class arrest classifier on sequence samples, trained data-parallel on Spark.
 
 Samples are assembled into a fixed-length feature array (one-hot static
-categories, scaled age, the scaled signals of every input step) and fitted
-with a multilayer perceptron trained by full-batch gradient descent, so one
-iteration is one pass over the training data and the learning rate is the
-gradient step.  The output layer starts at the training prior: before any
-step the model predicts the share of label 1 for every sample.
+categories, scaled age, the scaled signals of every input step).  The model
+has one tanh hidden layer and a logistic output, fitted by cross-entropy.
+
+Training is data-parallel: each pass is one Spark job in which every
+partition runs mini-batch Adam over its own rows, starting from the current
+weights, and the partitions' weights are then averaged (weighted by their
+row counts) through a Spark aggregate keyed by weight index.  A pass
+therefore makes many gradient steps, as mini-batch training does, while no
+task ever holds more than its own partition.  The output layer starts at
+the training prior: before any step the model predicts the share of label 1
+for every sample.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Vectors
+import pandas as pd
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.operators.sequences import SIGNALS, STATIC_CATEGORIES
 
+# Task functions of this module are shipped by value, so executors run the
+# training and scoring steps without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MIN_PROBABILITY = 1e-15
 
 
@@ -65,20 +77,72 @@ def assemble_features(
     return samples.withColumn("features", F.concat(*parts))
 
 
-def _initial_weights(n_features: int, hidden: int, prior: float, seed: int) -> list[float]:
-    """Small random hidden weights; a zero output layer biased to the prior log-odds.
+@dataclass(frozen=True)
+class Perceptron:
+    """Weights of a ``d -> hidden (tanh) -> 1 (logistic)`` network, flattened."""
 
-    Weights are laid out per layer as the (out x in) matrix in column-major
-    order followed by the bias, as MLlib's feed-forward layers expect.
-    """
+    weights: np.ndarray
+    n_features: int
+    hidden: int
+
+    def parts(self):
+        return _unpack(self.weights, self.n_features, self.hidden)
+
+
+def _unpack(w: np.ndarray, d: int, h: int):
+    w1 = w[: h * d].reshape(h, d)
+    b1 = w[h * d : h * d + h]
+    w2 = w[h * d + h : h * d + 2 * h]
+    b2 = w[h * d + 2 * h]
+    return w1, b1, w2, b2
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
+
+
+def initial_weights(d: int, hidden: int, prior: float, seed: int) -> np.ndarray:
+    """Small random hidden weights, a zero output layer biased to the prior log-odds."""
     rng = np.random.default_rng(seed)
-    bound = 1.0 / math.sqrt(max(n_features, 1))
-    w1 = rng.uniform(-bound, bound, size=hidden * n_features)
-    b1 = np.zeros(hidden)
-    w2 = np.zeros(2 * hidden)
+    bound = 1.0 / math.sqrt(max(d, 1))
     p = min(max(prior, 1e-6), 1 - 1e-6)
-    b2 = np.array([0.0, math.log(p / (1 - p))])
-    return np.concatenate([w1, b1, w2, b2]).tolist()
+    return np.concatenate([
+        rng.uniform(-bound, bound, size=hidden * d), np.zeros(hidden), np.zeros(hidden),
+        np.array([math.log(p / (1 - p))]),
+    ])
+
+
+def adam_pass(
+    w: np.ndarray, x: np.ndarray, y: np.ndarray, d: int, hidden: int,
+    learning_rate: float, batch_size: int, rng: np.random.Generator,
+) -> np.ndarray:
+    """One pass of mini-batch Adam over ``(x, y)`` starting from ``w``."""
+    w = w.copy()
+    m = np.zeros_like(w)
+    v = np.zeros_like(w)
+    beta1, beta2, eps = 0.9, 0.999, 1e-8
+    order = rng.permutation(len(y))
+    step = 0
+    for start in range(0, len(y), batch_size):
+        idx = order[start : start + batch_size]
+        xb, yb = x[idx], y[idx]
+        w1, b1, w2, b2 = _unpack(w, d, hidden)
+        h = np.tanh(xb @ w1.T + b1)
+        p = _sigmoid(h @ w2 + b2)
+        g = (p - yb) / len(idx)
+        dh = np.outer(g, w2) * (1.0 - h * h)
+        grad = np.concatenate([(dh.T @ xb).ravel(), dh.sum(axis=0), h.T @ g, np.array([g.sum()])])
+        step += 1
+        m = beta1 * m + (1 - beta1) * grad
+        v = beta2 * v + (1 - beta2) * grad * grad
+        m_hat = m / (1 - beta1**step)
+        v_hat = v / (1 - beta2**step)
+        w -= learning_rate * m_hat / (np.sqrt(v_hat) + eps)
+    return w
+
+
+def _matrix(frame: pd.DataFrame) -> np.ndarray:
+    return np.stack([np.asarray(f, dtype=np.float64) for f in frame["features"]])
 
 
 def fit_classifier(
@@ -86,29 +150,67 @@ def fit_classifier(
     hidden: int = 32,
     learning_rate: float = 0.03,
     passes: int = 2,
+    batch_size: int = 32,
     seed: int = 7,
-) -> MultilayerPerceptronClassificationModel:
-    """Fit ``[n_features, hidden, 2]`` by ``passes`` full-batch gradient steps."""
+    shards: int | None = None,
+    shard_key: list[str] | None = None,
+) -> Perceptron:
+    """Fit by ``passes`` data-parallel passes of mini-batch Adam.
+
+    ``shards`` spreads the samples over that many partitions by a hash of
+    ``shard_key`` first, so the averaged model combines that many replicas
+    even when the input is small; by default the input's own partitions are
+    the replicas.
+    """
     first = train.select(F.size("features").alias("d")).first()
     if first is None:
         raise ValueError("no training samples")
     d = int(first["d"])
-    prior = train.agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.5
-    data = train.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"))
-    mlp = MultilayerPerceptronClassifier(
-        layers=[d, hidden, 2],
-        solver="gd",
-        stepSize=learning_rate,
-        maxIter=passes,
-        tol=0.0,
-        seed=seed,
-        initialWeights=Vectors.dense(_initial_weights(d, hidden, prior, seed)),
-    )
-    return mlp.fit(data)
-
-
-def score(model: MultilayerPerceptronClassificationModel, samples: DataFrame, keep: list[str]) -> DataFrame:
+    prior = train.agg(F.avg(F.col("label").cast("double"))).first()[0]
+    w = initial_weights(d, hidden, 0.5 if prior is None else prior, seed)
+    key = list(shard_key or [])
+    data = train.select(*key, "features", F.col("label").cast("double").alias("label"))
+    if shards:
+        data = data.repartition(shards, *[F.col(c) for c in key]) if key else data.repartition(shards)
+    for pass_no in range(passes):
+        start = w
+
+        def run(frames: Iterator[pd.DataFrame], start=start, pass_no=pass_no) -> Iterator[pd.DataFrame]:
+            frames = [f for f in frames if len(f)]
+            if not frames:
+                return
+            part = pd.concat(frames, ignore_index=True)
+            if key:
+                # Rows reach a shard in shuffle order; a fixed order makes the
+                # seeded mini-batches independent of how the input was split.
+                part = part.sort_values(key, kind="stable", ignore_index=True)
+            x, y = _matrix(part), part["label"].to_numpy(dtype=np.float64)
+            ctx = TaskContext.get()
+            rng = np.random.default_rng([seed, pass_no, ctx.partitionId() if ctx else 0])
+            new = adam_pass(start, x, y, d, hidden, learning_rate, batch_size, rng)
+            yield pd.DataFrame({"i": np.arange(len(new), dtype=np.int32), "wn": new * len(y), "n": len(y)})
+
+        local = data.mapInPandas(run, "i INT, wn DOUBLE, n BIGINT")
+        mixed = local.groupBy("i").agg((F.sum("wn") / F.sum("n")).alias("w")).collect()
+        w = np.zeros_like(w)
+        for r in mixed:
+            w[r["i"]] = r["w"]
+    return Perceptron(w, d, hidden)
+
+
+def score(model: Perceptron, samples: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``p1``, the predicted probability of label 1, to ``keep`` columns."""
-    data = samples.select(*keep, array_to_vector("features").alias("features"))
-    scored = model.transform(data)
-    return scored.select(*keep, vector_to_array("probability").getItem(1).alias("p1"))
+    weights, d, hidden = model.weights, model.n_features, model.hidden
+
+    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        w1, b1, w2, b2 = _unpack(weights, d, hidden)
+        for frame in frames:
+            if not len(frame):
+                continue
+            h = np.tanh(_matrix(frame) @ w1.T + b1)
+            out = frame[keep].copy()
+            out["p1"] = _sigmoid(h @ w2 + b2)
+            yield out
+
+    schema = samples.select(*keep).schema.add("p1", "double")
+    return samples.select(*keep, "features").mapInPandas(predict, schema)

@@ -22,8 +22,13 @@ SPLIT_SEED = 2024
 HIDDEN = 32
 LEARNING_RATE = 0.03
 TRAINING_PASSES = 2
-FIT_PASSES = 50
+FIT_PASSES = 2
 CANDIDATE_RATES = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3)
+MODEL_SEED = 7
+# Replicas averaged per pass: the samples are hashed by key over this many
+# partitions, so small inputs still average several replicas.
+REPLICAS = 4
+SAMPLE_KEY = ["subject_id", "stay_id", "first_step"]
 STATIC_CARRY = ["admission_type", "sex", "age", "race", "diagnosis"]
 
 
@@ -84,6 +89,12 @@ def samples_from_split_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def _fit(train: DataFrame, rate: float, passes: int):
+    return mdl.fit_classifier(
+        train, HIDDEN, rate, passes, seed=MODEL_SEED, shards=REPLICAS, shard_key=SAMPLE_KEY
+    )
+
+
 def _subject_split_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = deduplicated_rows(spark, data_dir, by_stay=True)
     split = seq.exact_split(rows, ["subject_id"], TRAIN_SHARE, SPLIT_SEED)
@@ -101,7 +112,7 @@ def fit_arrest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation samples scored by a classifier fitted on the training subjects."""
     samples = _subject_split_samples(spark, data_dir)
     train = samples.where(F.col("split") == "train")
-    model = mdl.fit_classifier(train, HIDDEN, LEARNING_RATE, FIT_PASSES)
+    model = _fit(train, LEARNING_RATE, FIT_PASSES)
     val = samples.where(F.col("split") == "val")
     return mdl.score(model, val, ["subject_id", "stay_id", "label"])
 
@@ -113,7 +124,7 @@ def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     val = samples.where(F.col("split") == "val")
     results = []
     for rate in CANDIDATE_RATES:
-        model = mdl.fit_classifier(train, HIDDEN, rate, FIT_PASSES)
+        model = _fit(train, rate, FIT_PASSES)
         loss = mdl.validation_loss(mdl.score(model, val, ["label"])).first()["val_loss"]
         results.append((float(rate), float(loss) if loss is not None else float("nan")))
     best = min(results, key=lambda r: (r[1], r[0]))
@@ -134,7 +145,7 @@ def arrest_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     if n_train == 0 or n_val == 0:
         val_loss = prior_loss = None
     else:
-        model = mdl.fit_classifier(train, HIDDEN, LEARNING_RATE, TRAINING_PASSES)
+        model = _fit(train, LEARNING_RATE, TRAINING_PASSES)
         val_loss = mdl.validation_loss(mdl.score(model, val, ["label"])).first()["val_loss"]
         prior_loss = mdl.validation_loss(val.select("label", F.lit(prior).alias("p1"))).first()["val_loss"]
     return spark.createDataFrame(
