@@ -139,7 +139,9 @@ def fit_category_codes(fit_on: DataFrame, columns: list[str] | None = None) -> D
     return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def apply_category_codes(df: DataFrame, codes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def apply_category_codes(
+    df: DataFrame, codes: DataFrame, columns: list[str] | None = None, sizes: dict[str, int] | None = None
+) -> DataFrame:
     """Add ``<column>_code`` per category; null or unseen values get the column's size.
 
     The code table has one row per distinct fitted value, so it is
@@ -147,7 +149,8 @@ def apply_category_codes(df: DataFrame, codes: DataFrame, columns: list[str] | N
     """
     columns = STATIC_CATEGORIES if columns is None else columns
     out = categories_as_text(df) if "diagnosis" in columns else df
-    sizes = {r["column"]: r["n"] for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if sizes is None:
+        sizes = category_sizes(codes)
     for c in columns:
         mapping = codes.where(F.col("column") == F.lit(c)).select(
             F.col("category").alias(f"_{c}_value"), F.col("code").alias(f"_{c}_code")
@@ -159,6 +162,11 @@ def apply_category_codes(df: DataFrame, codes: DataFrame, columns: list[str] | N
     return out
 
 
+def category_sizes(codes: DataFrame) -> dict[str, int]:
+    """Number of fitted values per column (a few numbers, read on the driver)."""
+    return {r["column"]: r["n"] for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def fit_scales(fit_on: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Mean and population standard deviation per feature; a zero deviation scales by 1."""
     features = SCALED_FEATURES if features is None else features

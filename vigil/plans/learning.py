@@ -76,14 +76,16 @@ def samples_from_split_rows(rows: DataFrame) -> DataFrame:
     Steps are filled and cut within each split, so a sample never mixes
     rows of both sides.  Codes and scales are fitted on the training rows.
     """
+    # Written once: the codes, the scales and the samples all read it.
+    rows = materialize(rows, "split_rows")
     keys = ["subject_id", "stay_id", "split"]
     filled = seq.fill_missing_steps(rows, keys)
     samples = seq.sequence_windows(filled, keys, carry=STATIC_CARRY)
     train_rows = rows.where(F.col("split") == "train")
     codes = seq.fit_category_codes(train_rows)
-    sizes = {r["column"]: r["n"] for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = seq.category_sizes(codes)
     scales = {r["feature"]: (r["mean"], r["scale"]) for r in seq.fit_scales(train_rows).collect()}
-    encoded = seq.apply_category_codes(samples, codes)
+    encoded = seq.apply_category_codes(samples, codes, sizes=sizes)
     return mdl.assemble_features(encoded, sizes, scales).select(
         "subject_id", "stay_id", "first_step", "split", "label", "features"
     )
