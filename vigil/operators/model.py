@@ -154,13 +154,15 @@ def fit_classifier(
     seed: int = 7,
     shards: int | None = None,
     shard_key: list[str] | None = None,
+    max_rows_per_shard: int = 50_000,
 ) -> Perceptron:
     """Fit by ``passes`` data-parallel passes of mini-batch Adam.
 
-    ``shards`` spreads the samples over that many partitions by a hash of
-    ``shard_key`` first, so the averaged model combines that many replicas
-    even when the input is small; by default the input's own partitions are
-    the replicas.
+    With ``shards`` the samples are hashed by ``shard_key`` over at least
+    that many partitions, and over more when needed to keep each partition
+    at most ``max_rows_per_shard`` samples: small inputs still average
+    several replicas, and no task ever holds more than one bounded shard.
+    Without ``shards`` the input's own partitions are the replicas.
     """
     first = train.select(F.size("features").alias("d")).first()
     if first is None:
@@ -171,6 +173,8 @@ def fit_classifier(
     key = list(shard_key or [])
     data = train.select(*key, "features", F.col("label").cast("double").alias("label"))
     if shards:
+        n_samples = train.count()
+        shards = max(shards, math.ceil(n_samples / max_rows_per_shard))
         data = data.repartition(shards, *[F.col(c) for c in key]) if key else data.repartition(shards)
     for pass_no in range(passes):
         start = w
