@@ -107,3 +107,24 @@ def reading_bins(readings: DataFrame, study: StudyDesign = DEFAULT_STUDY) -> Dat
     """
     binned = readings.withColumn("bin_hour", bins_back("charttime", "referencetime", study.bin_hours))
     return binned.where(F.col("bin_hour").between(0, study.n_bins - 1))
+
+
+def cohort_summary(cohort: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per arm: stays, anchors, stays without any look-back reading, readings per stay.
+
+    A quick check of each extract: a jump in stays without readings or a
+    drop in readings per stay points at a broken chart feed before any
+    model sees it.
+    """
+    per_stay = readings.groupBy("subject_id", "stay_id").agg(F.count(F.lit(1)).alias("_readings"))
+    stays = cohort.groupBy("subject_id", "stay_id").agg(
+        F.max("label").alias("label"), F.count(F.lit(1)).alias("_anchors")
+    )
+    joined = stays.join(per_stay, ["subject_id", "stay_id"], "left")
+    return joined.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_stays"),
+        F.sum("_anchors").alias("n_anchors"),
+        F.count_if(F.col("_readings").isNull()).alias("stays_without_readings"),
+        F.coalesce(F.sum("_readings"), F.lit(0)).alias("n_readings"),
+        (F.coalesce(F.sum("_readings"), F.lit(0)) / F.count(F.lit(1))).alias("readings_per_stay"),
+    )

@@ -94,6 +94,13 @@ def cohort_lookback_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.cohort_lookback_readings(t.chartevents, _cohort(t), STUDY)
 
 
+def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arm: stays, anchors, stays without readings and readings per stay."""
+    t = _tables(spark, data_dir)
+    c = _cohort(t)
+    return signals.cohort_summary(c, signals.cohort_lookback_readings(t.chartevents, c, STUDY))
+
+
 def _reading_bins(t: ClinicalTables, cohort_df: DataFrame | None = None) -> DataFrame:
     c = _cohort(t) if cohort_df is None else cohort_df
     return signals.reading_bins(signals.cohort_lookback_readings(t.chartevents, c, STUDY), STUDY)

@@ -192,6 +192,14 @@ HEART_RATE_READINGS_SQL = (
 
 COHORT_LOOKBACK_READINGS_SQL = "WITH" + COHORT_CTES + "," + READING_CTES + "\nSELECT * FROM readings"
 
+COHORT_SUMMARY_SQL = "WITH" + COHORT_CTES + "," + READING_CTES + """,
+per_stay AS (SELECT subject_id, stay_id, count(*) AS n FROM readings GROUP BY subject_id, stay_id),
+stays AS (SELECT subject_id, stay_id, max(label) AS label, count(*) AS anchors FROM cohort GROUP BY subject_id, stay_id)
+SELECT s.label, count(*) AS n_stays, sum(s.anchors) AS n_anchors,
+       count(*) FILTER (WHERE p.n IS NULL) AS stays_without_readings,
+       coalesce(sum(p.n), 0) AS n_readings, coalesce(sum(p.n), 0) / count(*) AS readings_per_stay
+FROM stays s LEFT JOIN per_stay p USING (subject_id, stay_id) GROUP BY s.label"""
+
 READING_BINS_SQL = "WITH" + COHORT_CTES + "," + READING_CTES + "\nSELECT * FROM binned"
 
 TIME_SPINE_SQL = "WITH" + COHORT_CTES + """
