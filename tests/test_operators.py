@@ -129,6 +129,8 @@ def test_scales(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "x DOUBLE, c DOUBLE")
     stats = {r.feature: (r.mean, r.scale) for r in sequences.fit_scales(df, ["x", "c"]).collect()}
     assert stats == {"x": (2.0, 1.0), "c": (5.0, 1.0)}
+    scaled = sequences.apply_scales(df, sequences.fit_scales(df, ["x", "c"])).collect()
+    assert sorted(r.x for r in scaled) == [-1.0, 1.0] and {r.c for r in scaled} == {0.0}
 
 
 def test_validation_loss_value(spark):

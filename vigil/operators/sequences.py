@@ -186,3 +186,13 @@ def scale_expr(c: str, mean: float | None, scale: float | None):
     if mean is None or scale is None or (isinstance(scale, float) and math.isnan(scale)):
         return F.lit(None).cast("double")
     return (F.col(c) - F.lit(mean)) / F.lit(scale)
+
+
+def apply_scales(df: DataFrame, scales: DataFrame) -> DataFrame:
+    """Replace each fitted feature by ``(v - mean) / scale``; nulls stay null.
+
+    The fitted table has one row per feature, so it is read on the driver
+    and applied as literal expressions.
+    """
+    stats = {r["feature"]: (r["mean"], r["scale"]) for r in scales.collect()}
+    return df.withColumns({f: scale_expr(f, m, s) for f, (m, s) in stats.items() if f in df.columns})
