@@ -164,16 +164,18 @@ def fit_classifier(
     several replicas, and no task ever holds more than one bounded shard.
     Without ``shards`` the input's own partitions are the replicas.
     """
-    first = train.select(F.size("features").alias("d")).first()
-    if first is None:
+    stats = train.agg(
+        F.max(F.size("features")).alias("d"),
+        F.avg(F.col("label").cast("double")).alias("prior"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    if not stats["n"]:
         raise ValueError("no training samples")
-    d = int(first["d"])
-    prior = train.agg(F.avg(F.col("label").cast("double"))).first()[0]
-    w = initial_weights(d, hidden, 0.5 if prior is None else prior, seed)
+    d, prior, n_samples = int(stats["d"]), stats["prior"], stats["n"]
+    w = initial_weights(d, hidden, prior, seed)
     key = list(shard_key or [])
     data = train.select(*key, "features", F.col("label").cast("double").alias("label"))
     if shards:
-        n_samples = train.count()
         shards = max(shards, math.ceil(n_samples / max_rows_per_shard))
         data = data.repartition(shards, *[F.col(c) for c in key]) if key else data.repartition(shards)
     for pass_no in range(passes):
