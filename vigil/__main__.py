@@ -1,9 +1,10 @@
 """Command line: run the feature job or the training job on a folder of tables.
 
-    python -m vigil features --data <folder> --out <folder> [--by-stay]
+    python -m vigil features --data <folder> --out <folder> [--by-stay] [--format csv]
     python -m vigil train --data <folder>
 
-The folder holds one Parquet file per clinical table.  Intermediate tables
+The folder holds one file (or folder of parts) per clinical table, named
+``<table>.parquet`` or ``<table>.csv``.  Intermediate tables
 go under the session's ``spark.checkpoint.dir``.
 """
 
@@ -22,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     features.add_argument("--data", required=True)
     features.add_argument("--out", required=True)
     features.add_argument("--by-stay", action="store_true", help="join statics on subject and stay")
+    features.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="input table format")
     train = sub.add_parser("train", help="fit the classifier and report validation loss")
     train.add_argument("--data", required=True)
     args = parser.parse_args(argv)
@@ -30,7 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "features":
         from vigil.plans.feature_table import run_feature_job
 
-        table = run_feature_job(spark, args.data, args.out, by_stay=args.by_stay, sort=True)
+        table = run_feature_job(
+            spark, args.data, args.out, by_stay=args.by_stay, sort=True, fmt=args.format
+        )
         print(json.dumps({"rows": table.count(), "path": args.out}))
     else:
         from vigil.plans.learning import arrest_classifier_training

@@ -76,6 +76,7 @@ def run_feature_job(
     study: StudyDesign = DEFAULT_STUDY,
     by_stay: bool = False,
     sort: bool = False,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Run the whole job and return the written table, read back.
 
@@ -84,9 +85,10 @@ def run_feature_job(
     both).  The feature table goes to ``output_path`` (a fresh folder under
     the shared folder by default); reading it back cuts the lineage for the
     training steps that follow.  ``sort`` orders the written files by key,
-    for readers of the text; the training steps do not need it.
+    for readers of the text; the training steps do not need it.  ``fmt``
+    is the input format: ``parquet`` or headed delimited text (``csv``).
     """
-    tables = ClinicalTables(spark, data_dir)
+    tables = ClinicalTables(spark, data_dir, fmt)
     cohort = materialize(cohort_of(tables, study), "study_cohort")
     table = feature_table(tables, cohort, study, by_stay)
     path = output_path or fresh_path(spark, "feature_table")

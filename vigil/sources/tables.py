@@ -1,4 +1,4 @@
-"""Load the clinical tables from a folder of Parquet files.
+"""Load the clinical tables from a folder of Parquet files or delimited text.
 
 Each table is read with its declared schema, so a file whose column types
 differ fails at read time instead of silently changing a join or a compare.
@@ -27,24 +27,42 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns(fixes) if fixes else df
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return os.path.join(data_dir, f"{table}.parquet")
+FORMATS = ("parquet", "csv")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet`` with the table's declared schema."""
-    df = spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
+def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
+    return os.path.join(data_dir, f"{table}.{fmt}")
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read ``<data_dir>/<table>.<fmt>`` with the table's declared schema.
+
+    ``csv`` is headed delimited text (a file or a folder of parts); a field
+    that does not parse as its declared type, such as a malformed
+    timestamp, fails the job.
+    """
+    if fmt == "parquet":
+        df = spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table, fmt))
+    elif fmt == "csv":
+        from vigil.sources.text import read_delimited
+
+        df = read_delimited(spark, table_path(data_dir, table, fmt), schema_of(table))
+    else:
+        raise ValueError(f"unknown table format {fmt!r}; use one of {FORMATS}")
     return nan_to_null(df)
 
 
 class ClinicalTables:
-    """Lazy accessor for the clinical tables of one folder."""
+    """Lazy accessor for the clinical tables of one folder, in one format."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+        if fmt not in FORMATS:
+            raise ValueError(f"unknown table format {fmt!r}; use one of {FORMATS}")
         self.spark = spark
         self.data_dir = data_dir
+        self.fmt = fmt
 
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_"):
             raise AttributeError(table)
-        return read_table(self.spark, self.data_dir, table)
+        return read_table(self.spark, self.data_dir, table, self.fmt)
