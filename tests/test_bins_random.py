@@ -40,3 +40,27 @@ def test_truncation(spark):
     df = spark.createDataFrame([(datetime(2150, 1, 1, 10, 59, 59, 999999),)], "t TIMESTAMP_NTZ")
     row = df.select(truncate_to_second("t").alias("s"), truncate_to_hour("t").alias("h")).first()
     assert row.s == datetime(2150, 1, 1, 10, 59, 59) and row.h == datetime(2150, 1, 1, 10, 0, 0)
+
+
+def test_time_functions_ignore_the_session_zone(spark):
+    from vigil.functions.time import shift_hours
+
+    # 2155-03-09 02:00-03:00 does not exist in New York local time (clocks spring forward).
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [("2155-03-09 02:05:00.250", "2155-03-09 09:50:28")], "t STRING, a STRING"
+        ).select(F.col("t").cast("timestamp_ntz").alias("t"), F.col("a").cast("timestamp_ntz").alias("a"))
+        row = df.select(
+            bins_back("t", "a").alias("b"),
+            truncate_to_second("t").alias("s"),
+            truncate_to_hour("t").alias("h"),
+            shift_hours("a", 7).alias("shifted"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.b == 7
+    assert row.s == datetime(2155, 3, 9, 2, 5, 0)
+    assert row.h == datetime(2155, 3, 9, 2, 0, 0)
+    assert row.shifted == datetime(2155, 3, 9, 2, 50, 28)

@@ -1,7 +1,11 @@
 """Timestamp expressions for zone-less (``timestamp_ntz``) columns.
 
-All arithmetic uses ``timestamp_diff`` / ``timestamp_add`` so that it stays
-in the zone-less domain and never depends on the session time zone.
+Every expression here is independent of the session time zone.  Spark's
+``timestamp_diff`` and ``date_trunc`` pass zone-less values through the
+session zone, which moves a wall-clock time that falls in a daylight-saving
+gap by an hour.  So differences come from subtracting two zone-less
+timestamps (an exact day-time interval), shifts add day-time intervals,
+and truncation rebuilds the timestamp from its own fields.
 """
 
 from __future__ import annotations
@@ -13,38 +17,36 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Exact signed seconds from ``earlier`` to ``later`` (decimal, microsecond precision)."""
+    return (_col(later) - _col(earlier)).cast("interval second").cast("decimal(20,6)")
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+
+def hours_between(earlier: Column | str, later: Column | str) -> Column:
+    """Signed hours from ``earlier`` to ``later`` as a double."""
+    return (seconds_between(earlier, later) / F.lit(3600)).cast("double")
 
 
 def truncate_to_second(c: Column | str) -> Column:
     """Drop the fraction of a second of a zone-less timestamp."""
     c = _col(c)
-    frac = F.pmod(F.timestamp_diff("MICROSECOND", _epoch(), c), F.lit(MICROS_PER_SECOND))
-    return F.timestamp_add("MICROSECOND", -frac, c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c))
 
 
 def truncate_to_hour(c: Column | str) -> Column:
     """Truncate a zone-less timestamp to its clock hour."""
     c = _col(c)
-    frac = F.pmod(F.timestamp_diff("MICROSECOND", _epoch(), c), F.lit(MICROS_PER_HOUR))
-    return F.timestamp_add("MICROSECOND", -frac, c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def shift_hours(c: Column | str, hours: Column | int) -> Column:
     """``c - hours`` hours (``hours`` may be a column)."""
     h = hours if isinstance(hours, Column) else F.lit(hours)
-    return F.timestamp_add("HOUR", -h, _col(c))
-
-
-def hours_between(earlier: Column | str, later: Column | str) -> Column:
-    """Signed hours from ``earlier`` to ``later`` as a double."""
-    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(float(MICROS_PER_HOUR))
+    return _col(c) - F.make_dt_interval(F.lit(0), h, F.lit(0), F.lit(0))
 
 
 def bins_back(event: Column | str, anchor: Column | str, bin_hours: int = 1) -> Column:
@@ -54,8 +56,7 @@ def bins_back(event: Column | str, anchor: Column | str, bin_hours: int = 1) ->
     ``w``: an event at the anchor is in bin 0, one exactly ``w`` old in bin
     1.  The floor (not truncation) keeps events after the anchor negative.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(event), _col(anchor))
-    return F.floor(micros / F.lit(bin_hours * MICROS_PER_HOUR)).cast("int")
+    return F.floor(seconds_between(event, anchor) / F.lit(3600 * bin_hours)).cast("int")
 
 
 def parse_timestamp(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]") -> Column:

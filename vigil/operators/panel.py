@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.aggregates import policy_value
-from vigil.functions.time import shift_hours
+from vigil.functions.time import bins_back, shift_hours
 from vigil.operators.binning import carry_forward
 from vigil.operators.cohort import cohort_stays
 from vigil.operators.signals import lookback_readings
@@ -56,11 +56,7 @@ def binned_wide(
     keys = series_keys(per_anchor)
     readings = lookback_readings(charts, cohort, study.signals, study.lookback_hours)
     binned = readings.withColumn(
-        "bin_hour",
-        F.floor(
-            F.timestamp_diff("MICROSECOND", F.col("charttime"), F.col("referencetime"))
-            / F.lit(study.bin_hours * 3_600_000_000)
-        ).cast("int"),
+        "bin_hour", bins_back("charttime", "referencetime", study.bin_hours)
     ).where(F.col("bin_hour").between(0, study.n_bins - 1))
 
     if per_anchor:
