@@ -38,3 +38,16 @@ def test_panel_windows_are_partitioned(spark, folder):
     for line in plan.split("\n"):
         if line.strip().startswith("+- Window") or line.strip().startswith("Window"):
             assert "stay_id" in line.split("]")[-2] or "stay_id" in line
+
+
+def test_event_table_scanned_once(spark, folder):
+    from vigil.operators import cohort, panel
+    from vigil.sources.tables import ClinicalTables
+
+    t = ClinicalTables(spark, folder)
+    c = cohort.study_cohort(t.procedureevents, t.icustays)
+    wide = _plan(panel.binned_wide(t.chartevents, c))
+    assert sum("chartevents" in line and "FileScan" in line for line in wide.split("\n")) == 1
+    # The imputed panel reads the written carried stage, never the event table again.
+    final = _plan(panel.signal_panel(t.chartevents, c))
+    assert not any("chartevents" in line and "FileScan" in line for line in final.split("\n"))
