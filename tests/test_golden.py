@@ -144,3 +144,30 @@ def test_per_anchor_series(spark):
 def test_no_stay_in_both_arms(t, study_rows):
     labels = study_rows.groupBy("stay_id").agg(F.countDistinct("label").alias("n"))
     assert labels.where("n > 1").count() == 0
+
+
+def test_custom_study_parameters(t, study_rows):
+    from vigil.study import MEAN, MIN, BinRule, StudyDesign
+
+    study = StudyDesign(
+        signals={"HR": 220045, "TEMP": 223761},
+        policy={1: {"HR": BinRule(MIN), "TEMP": BinRule(MEAN)}, 0: {"HR": BinRule(MEAN), "TEMP": BinRule(MEAN)}},
+        cutoff=5,
+    )
+    out = panel.signal_panel(t["charts"], study_rows, study)
+    assert out.columns == ["subject_id", "stay_id", "bin_hour", "bin_time", "HR", "TEMP", "label"]
+    cells = _cells(out)
+    assert len(cells) == 5 * 6
+    assert cells[(10, 0)].HR == 80.0  # plain minimum of 110 and 80; the 200 is after the anchor
+    assert cells[(10, 1)].HR == 70.0
+    assert cells[(10, 0)].TEMP == 98.6  # the temperature reading at 11:20 is in bin 0
+    assert {cells[(20, b)].TEMP for b in range(6)} == {98.6}  # case arm mean
+    assert {cells[(40, b)].TEMP for b in range(6)} == {None}  # no control reading
+
+
+def test_incomplete_policy_is_rejected(t, study_rows):
+    from vigil.study import MEAN, BinRule, StudyDesign
+
+    study = StudyDesign(signals={"HR": 220045}, policy={1: {}, 0: {"HR": BinRule(MEAN)}})
+    with pytest.raises(ValueError):
+        panel.signal_panel(t["charts"], study_rows, study)
