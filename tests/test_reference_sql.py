@@ -85,3 +85,44 @@ def test_job_matches_reference_sql(spark, engines, job):
         want = con.execute(CASES[job]).df()
         diff = same_rows(got, want)
         assert diff is None, f"{folder}: {diff}"
+
+
+SEQUENCE_WINDOWS_SQL = sql.SIGNAL_PANEL_SQL.replace(
+    "\nSELECT * FROM panel",
+    """,
+runs AS (
+  SELECT subject_id, stay_id, bin_hour AS first_step,
+         list({'bin_hour': bin_hour, 'HR': "HR", 'RR': "RR", 'SpO2': "SpO2", 'SBP': "SBP", 'DBP': "DBP", 'MAP': "MAP"})
+           OVER w AS steps,
+         list(label) OVER w AS labels,
+         list(bin_hour) OVER w AS hours
+  FROM panel
+  WINDOW w AS (PARTITION BY subject_id, stay_id ORDER BY bin_hour ROWS BETWEEN CURRENT ROW AND 13 FOLLOWING)
+)
+SELECT subject_id, stay_id, first_step, steps[1:13] AS inputs, labels[14] AS label
+FROM runs WHERE len(steps) = 14 AND hours[14] - first_step = 13""",
+)
+
+
+def test_sequence_windows_match_reference_sql(spark, engines):
+    def flat(rows):
+        out = []
+        for subject, stay, first, inputs, label in rows:
+            steps = tuple(
+                tuple(s[k] for k in ("bin_hour", "HR", "RR", "SpO2", "SBP", "DBP", "MAP")) for s in inputs
+            )
+            out.append((subject, stay, first, steps, label))
+        return sorted(out, key=lambda r: r[:3])
+
+    for folder, con in engines.items():
+        got = [(r.subject_id, r.stay_id, r.first_step, [s.asDict() for s in r.inputs], r.label)
+               for r in learning.sequence_windows(spark, folder).collect()]
+        want = con.execute(SEQUENCE_WINDOWS_SQL).fetchall()
+        a, b = flat(got), flat(want)
+        assert len(a) == len(b) and len(a) > 0
+        for ra, rb in zip(a, b):
+            assert ra[:3] == rb[:3] and ra[4] == rb[4]
+            for sa, sb in zip(ra[3], rb[3]):
+                assert sa[0] == sb[0]
+                for x, y in zip(sa[1:], sb[1:]):
+                    assert (x is None and y is None) or abs(x - y) <= 1e-9 * max(1.0, abs(y))
