@@ -2,7 +2,7 @@
 
 Steps: study cohort (cases and sampled controls) -> imputed wide panel of
 the six vital signs -> static attributes -> left join of the two.  The
-default joins statics on the subject only, as the original study did, which
+default joins statics on the subject only, the study's convention, which
 copies a subject's panel rows once per static row; ``by_stay=True`` joins
 on subject and stay instead, which is the form to use for modelling.
 """
