@@ -145,24 +145,27 @@ def _matrix(frame: pd.DataFrame) -> np.ndarray:
     return np.stack([np.asarray(f, dtype=np.float64) for f in frame["features"]])
 
 
-def fit_classifier(
+def fit_classifiers(
     train: DataFrame,
+    learning_rates: list[float],
     hidden: int = 32,
-    learning_rate: float = 0.03,
     passes: int = 2,
     batch_size: int = 32,
     seed: int = 7,
     shards: int | None = None,
     shard_key: list[str] | None = None,
     max_rows_per_shard: int = 50_000,
-) -> Perceptron:
-    """Fit by ``passes`` data-parallel passes of mini-batch Adam.
-
-    With ``shards`` the samples are hashed by ``shard_key`` over at least
-    that many partitions, and over more when needed to keep each partition
-    at most ``max_rows_per_shard`` samples: small inputs still average
-    several replicas, and no task ever holds more than one bounded shard.
-    Without ``shards`` the input's own partitions are the replicas.
+) -> list[Perceptron]:
+    """Fit one model per learning rate by ``passes`` data-parallel passes of mini-batch Adam.
+
+    All rates train in the same jobs: each pass reads the samples once,
+    and every task trains each rate's replica on its shard with the same
+    mini-batch order.  With ``shards`` the samples are hashed by
+    ``shard_key`` over at least that many partitions, and over more when
+    needed to keep each partition at most ``max_rows_per_shard`` samples:
+    small inputs still average several replicas, and no task ever holds
+    more than one bounded shard.  Without ``shards`` the input's own
+    partitions are the replicas.
     """
     stats = train.agg(
         F.max(F.size("features")).alias("d"),
@@ -172,16 +175,17 @@ def fit_classifier(
     if not stats["n"]:
         raise ValueError("no training samples")
     d, prior, n_samples = int(stats["d"]), stats["prior"], stats["n"]
-    w = initial_weights(d, hidden, prior, seed)
+    rates = [float(r) for r in learning_rates]
+    weights = [initial_weights(d, hidden, prior, seed) for _ in rates]
     key = list(shard_key or [])
     data = train.select(*key, "features", F.col("label").cast("double").alias("label"))
     if shards:
         shards = max(shards, math.ceil(n_samples / max_rows_per_shard))
         data = data.repartition(shards, *[F.col(c) for c in key]) if key else data.repartition(shards)
     for pass_no in range(passes):
-        start = w
+        starts = weights
 
-        def run(frames: Iterator[pd.DataFrame], start=start, pass_no=pass_no) -> Iterator[pd.DataFrame]:
+        def run(frames: Iterator[pd.DataFrame], starts=starts, pass_no=pass_no) -> Iterator[pd.DataFrame]:
             frames = [f for f in frames if len(f)]
             if not frames:
                 return
@@ -192,16 +196,40 @@ def fit_classifier(
                 part = part.sort_values(key, kind="stable", ignore_index=True)
             x, y = _matrix(part), part["label"].to_numpy(dtype=np.float64)
             ctx = TaskContext.get()
-            rng = np.random.default_rng([seed, pass_no, ctx.partitionId() if ctx else 0])
-            new = adam_pass(start, x, y, d, hidden, learning_rate, batch_size, rng)
-            yield pd.DataFrame({"i": np.arange(len(new), dtype=np.int32), "wn": new * len(y), "n": len(y)})
-
-        local = data.mapInPandas(run, "i INT, wn DOUBLE, n BIGINT")
-        mixed = local.groupBy("i").agg((F.sum("wn") / F.sum("n")).alias("w")).collect()
-        w = np.zeros_like(w)
+            partition = ctx.partitionId() if ctx else 0
+            for m, (rate, start) in enumerate(zip(rates, starts)):
+                rng = np.random.default_rng([seed, pass_no, partition])
+                new = adam_pass(start, x, y, d, hidden, rate, batch_size, rng)
+                yield pd.DataFrame({
+                    "m": np.full(len(new), m, dtype=np.int32),
+                    "i": np.arange(len(new), dtype=np.int32),
+                    "wn": new * len(y),
+                    "n": len(y),
+                })
+
+        local = data.mapInPandas(run, "m INT, i INT, wn DOUBLE, n BIGINT")
+        mixed = local.groupBy("m", "i").agg((F.sum("wn") / F.sum("n")).alias("w")).collect()
+        weights = [np.zeros_like(w) for w in weights]
         for r in mixed:
-            w[r["i"]] = r["w"]
-    return Perceptron(w, d, hidden)
+            weights[r["m"]][r["i"]] = r["w"]
+    return [Perceptron(w, d, hidden) for w in weights]
+
+
+def fit_classifier(
+    train: DataFrame,
+    hidden: int = 32,
+    learning_rate: float = 0.03,
+    passes: int = 2,
+    batch_size: int = 32,
+    seed: int = 7,
+    shards: int | None = None,
+    shard_key: list[str] | None = None,
+    max_rows_per_shard: int = 50_000,
+) -> Perceptron:
+    """Fit one model; see ``fit_classifiers``."""
+    return fit_classifiers(
+        train, [learning_rate], hidden, passes, batch_size, seed, shards, shard_key, max_rows_per_shard
+    )[0]
 
 
 def score(model: Perceptron, samples: DataFrame, keep: list[str]) -> DataFrame:
@@ -220,3 +248,23 @@ def score(model: Perceptron, samples: DataFrame, keep: list[str]) -> DataFrame:
 
     schema = samples.select(*keep).schema.add("p1", "double")
     return samples.select(*keep, "features").mapInPandas(predict, schema)
+
+
+def score_many(models: list[Perceptron], samples: DataFrame, keep: list[str]) -> DataFrame:
+    """``p1`` of every model for every sample in one pass, tagged with the model's index ``m``."""
+    parts = [(m.weights, m.n_features, m.hidden) for m in models]
+
+    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpacked = [_unpack(w, d, h) for w, d, h in parts]
+        for frame in frames:
+            if not len(frame):
+                continue
+            x = _matrix(frame)
+            for m, (w1, b1, w2, b2) in enumerate(unpacked):
+                out = frame[keep].copy()
+                out.insert(0, "m", np.int32(m))
+                out["p1"] = _sigmoid(np.tanh(x @ w1.T + b1) @ w2 + b2)
+                yield out
+
+    schema = samples.select(F.lit(0).cast("int").alias("m"), *keep).schema.add("p1", "double")
+    return samples.select(*keep, "features").mapInPandas(predict, schema)

@@ -120,15 +120,23 @@ def fit_arrest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation loss per candidate learning rate; the lowest is chosen."""
+    """Validation loss per candidate learning rate; the lowest is chosen.
+
+    All candidates train in the same passes and are scored in one pass, so
+    the samples are read once per pass whatever the number of candidates.
+    """
     samples = _subject_split_samples(spark, data_dir)
     train = samples.where(F.col("split") == "train")
     val = samples.where(F.col("split") == "val")
-    results = []
-    for rate in CANDIDATE_RATES:
-        model = _fit(train, rate, FIT_PASSES)
-        loss = mdl.validation_loss(mdl.score(model, val, ["label"])).first()["val_loss"]
-        results.append((float(rate), float(loss) if loss is not None else float("nan")))
+    models = mdl.fit_classifiers(
+        train, list(CANDIDATE_RATES), HIDDEN, FIT_PASSES, seed=MODEL_SEED, shards=REPLICAS, shard_key=SAMPLE_KEY
+    )
+    scored = mdl.score_many(models, val, ["label"])
+    losses = {
+        r["m"]: r["val_loss"]
+        for r in scored.groupBy("m").agg(F.avg(mdl.cross_entropy()).alias("val_loss")).collect()
+    }
+    results = [(float(rate), float(losses.get(m, float("nan")))) for m, rate in enumerate(CANDIDATE_RATES)]
     best = min(results, key=lambda r: (r[1], r[0]))
     rows = [(rate, loss, (rate, loss) == best) for rate, loss in results]
     return spark.createDataFrame(rows, "learning_rate DOUBLE, val_loss DOUBLE, chosen BOOLEAN")
