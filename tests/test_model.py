@@ -58,3 +58,14 @@ def test_adam_pass_lowers_training_loss():
         return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
 
     assert loss(w1) < loss(w0)
+
+
+def test_shared_pass_training_equals_separate_fits(spark):
+    data = _samples(spark, n=150)
+    key = ["subject_id", "stay_id", "first_step"]
+    together = model.fit_classifiers(data, [0.01, 0.1], 8, 2, shards=4, shard_key=key)
+    alone = [model.fit_classifier(data, 8, rate, 2, shards=4, shard_key=key) for rate in (0.01, 0.1)]
+    for a, b in zip(together, alone):
+        assert np.allclose(a.weights, b.weights)
+    scored = model.score_many(together, data, ["label"]).groupBy("m").count().collect()
+    assert sorted((r.m, r["count"]) for r in scored) == [(0, 150), (1, 150)]
