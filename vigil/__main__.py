@@ -2,6 +2,8 @@
 
     python -m vigil features --data <folder> --out <folder> [--by-stay] [--format csv]
     python -m vigil train --data <folder>
+    python -m vigil stream-bins --source <folder> --table <folder> --checkpoint <folder> [--continuous]
+    python -m vigil stream-cases --source <folder> --stays <folder> --table <folder> --checkpoint <folder>
 
 The folder holds one file (or folder of parts) per clinical table, named
 ``<table>.parquet`` or ``<table>.csv``.  Intermediate tables
@@ -26,6 +28,15 @@ def main(argv: list[str] | None = None) -> None:
     features.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="input table format")
     train = sub.add_parser("train", help="fit the classifier and report validation loss")
     train.add_argument("--data", required=True)
+    for name, text in (("stream-bins", "keep hourly vital-sign summaries of arriving chart files"),
+                       ("stream-cases", "detect case anchors in arriving procedure files")):
+        stream = sub.add_parser(name, help=text)
+        stream.add_argument("--source", required=True, help="folder where Parquet files land")
+        stream.add_argument("--table", required=True, help="output folder")
+        stream.add_argument("--checkpoint", required=True, help="streaming checkpoint folder")
+        stream.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+        if name == "stream-cases":
+            stream.add_argument("--stays", required=True, help="folder holding icustays.parquet")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -36,10 +47,24 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.data, args.out, by_stay=args.by_stay, sort=True, fmt=args.format
         )
         print(json.dumps({"rows": table.count(), "path": args.out}))
-    else:
+    elif args.command == "train":
         from vigil.plans.learning import arrest_classifier_training
 
         print(json.dumps(arrest_classifier_training(spark, args.data).first().asDict()))
+    elif args.command == "stream-bins":
+        from vigil.streaming.signal_bins import read_signal_bins, start_signal_bins
+
+        query = start_signal_bins(spark, args.source, args.table, args.checkpoint, available_now=not args.continuous)
+        query.awaitTermination()
+        print(json.dumps({"groups": read_signal_bins(spark, args.table).count(), "path": args.table}))
+    else:
+        from vigil.sources.tables import read_table
+        from vigil.streaming.case_cohort import read_case_cohort, start_case_cohort
+
+        stays = read_table(spark, args.stays, "icustays")
+        query = start_case_cohort(spark, args.source, stays, args.table, args.checkpoint, available_now=not args.continuous)
+        query.awaitTermination()
+        print(json.dumps({"anchors": read_case_cohort(spark, args.table).count(), "path": args.table}))
 
 
 if __name__ == "__main__":
