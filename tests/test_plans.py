@@ -51,3 +51,17 @@ def test_event_table_scanned_once(spark, folder):
     # The imputed panel reads the written carried stage, never the event table again.
     final = _plan(panel.signal_panel(t.chartevents, c))
     assert not any("chartevents" in line and "FileScan" in line for line in final.split("\n"))
+
+
+def test_cohort_reads_each_table_once(spark, folder):
+    from vigil.operators import cohort
+    from vigil.sources.tables import ClinicalTables
+
+    t = ClinicalTables(spark, folder)
+    df = cohort.study_cohort(t.procedureevents, t.icustays)
+    df.collect()
+    # After execution the adaptive plan's final section shows the runtime reuse.
+    final = _plan(df).split("== Initial Plan ==")[0]
+    lines = final.split("\n")
+    assert sum("FileScan" in x and "procedureevents" in x for x in lines) == 1
+    assert sum("FileScan" in x and "icustays" in x for x in lines) == 1

@@ -102,12 +102,50 @@ def control_cohort(
     return sample_at_most(eligible, study.control_cap, study.control_seed, STAY_KEY)
 
 
+def long_stay_triggers(
+    procedures: DataFrame, stays: DataFrame, study: StudyDesign = DEFAULT_STUDY
+) -> DataFrame:
+    """Every long stay with each trigger it contains, or one row with a null trigger.
+
+    One left join decides both arms: a stay with a trigger row is a case,
+    and a stay whose only row has no trigger is a candidate control.
+    """
+    triggers = trigger_events(procedures, study.trigger_item).withColumnRenamed("subject_id", "_subject")
+    long = long_stays(stays, study.min_los_days).select("subject_id", "stay_id", "intime", "outtime")
+    inside = (
+        (F.col("subject_id") == F.col("_subject"))
+        & (F.col("starttime") >= F.col("intime"))
+        & (F.col("starttime") <= F.col("outtime"))
+    )
+    return long.join(triggers, inside, "left").drop("_subject")
+
+
 def study_cohort(
     procedures: DataFrame, stays: DataFrame, study: StudyDesign = DEFAULT_STUDY
 ) -> DataFrame:
-    """Case anchors labelled 1 followed by sampled controls labelled 0."""
-    cases = case_cohort(procedures, stays, study)
-    controls = control_cohort(stays, cases, study)
+    """Case anchors labelled 1 followed by sampled controls labelled 0.
+
+    Both arms come from one join of long stays with triggers, so the
+    procedure table is read once for both.
+    """
+    matched = long_stay_triggers(procedures, stays, study)
+    # Each row's arm: 1 case anchor, 0 control anchor, -1 neither (a stay
+    # still open).  The arms split only on the aggregated flag, so both read
+    # the same aggregate and Spark reuses its shuffle instead of joining twice.
+    kind = (
+        F.when(F.col("starttime").isNotNull(), F.lit(1))
+        .when(F.col("outtime").isNotNull(), F.lit(0))
+        .otherwise(F.lit(-1))
+    )
+    anchor = F.coalesce(truncate_to_second("starttime"), truncate_to_second("outtime"))
+    anchors = (
+        matched.select("subject_id", "stay_id", anchor.alias("referencetime"), kind.alias("_kind"))
+        .groupBy("subject_id", "stay_id", "referencetime")
+        .agg(F.max("_kind").alias("_kind"))
+    )
+    cases = anchors.where(F.col("_kind") == 1).select(*COHORT_COLUMNS)
+    eligible = anchors.where(F.col("_kind") == 0).select(*COHORT_COLUMNS)
+    controls = sample_at_most(eligible, study.control_cap, study.control_seed, STAY_KEY)
     return cases.withColumn("label", F.lit(CASE_LABEL)).unionByName(
         controls.withColumn("label", F.lit(CONTROL_LABEL))
     )
