@@ -141,15 +141,18 @@ def test_validation_loss_value(spark):
 
 def test_delimited_roundtrip_and_bad_timestamp(spark):
     stays = make(spark, "icustays", [
-        dict(stay_id=1, subject_id=2, hadm_id=3, first_careunit="A, B", last_careunit=None,
+        dict(stay_id=1, subject_id=2, hadm_id=3, first_careunit=" A, B ", last_careunit="unit ",
              intime=ts("2150-01-01 00:00:00.123456"), outtime=None, los=1.25),
+        dict(stay_id=4, subject_id=5, hadm_id=6, first_careunit=None, last_careunit=" x",
+             intime=ts("2150-01-01 00:00:00"), outtime=ts("2150-01-02 00:00:00"), los=None),
     ])
     from vigil.sources.schemas import schema_of
 
     path = fresh_path(spark, "roundtrip-test")
     write_delimited(stays, path)
     back = read_delimited(spark, path, schema_of("icustays"))
-    assert back.collect() == stays.collect()
+    # Leading and trailing spaces survive the round trip.
+    assert sorted(back.collect()) == sorted(stays.collect())
     # Deliberately malformed timestamp text, made up for this test.
     bad = os.path.join(fresh_path(spark, "bad-text"), "part.csv")
     os.makedirs(os.path.dirname(bad), exist_ok=True)

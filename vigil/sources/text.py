@@ -23,6 +23,8 @@ def read_delimited(
         .option("header", True)
         .option("sep", sep)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("nullValue", "")
@@ -31,11 +33,18 @@ def read_delimited(
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
-    """Write headed text, nulls as empty fields, timestamps with microseconds."""
+    """Write headed text, nulls as empty fields, timestamps with microseconds.
+
+    Text is written exactly: Spark's writer trims leading and trailing
+    spaces by default, which would turn a code "M544 " into "M544" or a
+    race " WHITE" into "WHITE".
+    """
     (
         df.write.mode(mode)
         .option("header", True)
         .option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("timestampNTZFormat", WRITE_TIMESTAMP_FORMAT)
         .csv(path)
