@@ -52,6 +52,8 @@ def recommended_conf() -> dict[str, str]:
     the case-anchor deduplication state is not bounded by executor heap.
     """
     return {
+        # The jobs need no web UI; a deployment that wants it can enable it.
+        "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -63,11 +65,13 @@ def recommended_conf() -> dict[str, str]:
     }
 
 
-def build_session(app_name: str = "vigil", master: str | None = None) -> SparkSession:
-    """A session with ``recommended_conf``; ``spark.checkpoint.dir`` comes from the cluster."""
+def build_session(
+    app_name: str = "vigil", master: str | None = None, overrides: dict[str, str] | None = None
+) -> SparkSession:
+    """A session with ``recommended_conf`` plus ``overrides``; ``spark.checkpoint.dir`` comes from the cluster."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in recommended_conf().items():
+    for key, value in {**recommended_conf(), **(overrides or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
