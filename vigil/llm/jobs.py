@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.chat import speaker_views
 from vigil.llm.contamination import benchmark_hits
 from vigil.llm.packing import pack
+from vigil.llm.quality import quality_rules
 from vigil.llm.token_counts import token_count
 
 
@@ -50,3 +52,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document in training sequences of 2048 tokens."""
     pieces = pack(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of each document and whether the quality rules keep it."""
+    judged = quality_rules(read(spark, data_dir, "documents"))
+    return judged.select("doc_id", "quality.*").drop("clean_text")
+
+
+def chat_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training chat from the view of each of its speakers."""
+    return speaker_views(read(spark, data_dir, "conversations"))
