@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vigil.llm.chat import speaker_views
 from vigil.llm.contamination import benchmark_hits
 from vigil.llm.packing import pack
+from vigil.llm.pages import main_text
 from vigil.llm.quality import quality_rules
 from vigil.llm.token_counts import token_count
 
@@ -63,3 +64,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training chat from the view of each of its speakers."""
     return speaker_views(read(spark, data_dir, "conversations"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text(read(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
