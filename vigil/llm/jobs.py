@@ -11,7 +11,8 @@ from vigil.llm.chat import speaker_views
 from vigil.llm.contamination import benchmark_hits
 from vigil.llm.packing import pack
 from vigil.llm.pages import main_text
-from vigil.llm.quality import quality_rules
+from vigil.llm.passages import remove_repeated_passages
+from vigil.llm.quality import quality_rules, words
 from vigil.llm.token_counts import token_count
 
 
@@ -70,3 +71,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = main_text(read(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in an earlier one, and the digest of the rest."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    rest = remove_repeated_passages(documents).select("doc_id", "unique.*")
+    kept = words(F.coalesce("text", F.lit("")))
+    return rest.select(
+        "doc_id",
+        (F.size(kept) + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"),
+    )
