@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from vigil.llm.chat import speaker_views
 from vigil.llm.contamination import benchmark_hits
 from vigil.llm.packing import pack
+from vigil.llm.language_model import score_texts
+from vigil.llm.near_duplicates import near_duplicate_groups
 from vigil.llm.pages import main_text
 from vigil.llm.passages import remove_repeated_passages
 from vigil.llm.quality import quality_rules, words
@@ -84,3 +86,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"),
     )
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model that has not seen a tenth of them."""
+    documents = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(documents, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"))
