@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 BASE = 0x9E3779B97F4A7C15 | 3
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Text handled at a time; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
