@@ -53,8 +53,18 @@ def test_duplicate_stay_lookup_fails(spark):
     wanted = spark.createDataFrame([(7,)], "stay_id BIGINT")
     with pytest.raises(PySparkException):
         static.stay_admission_lookup(wanted, stays).collect()
-    ok = spark.createDataFrame([(8,), (9,)], "stay_id BIGINT")
-    assert sorted(tuple(r) for r in static.stay_admission_lookup(ok, stays).collect()) == [(8, 3), (9, None)]
+    other = spark.createDataFrame([(8,), (9,)], "stay_id BIGINT")
+    with pytest.raises(PySparkException):
+        static.stay_admission_lookup(other, stays).collect()
+    unique = stays.where("stay_id = 8")
+    assert sorted(tuple(r) for r in static.stay_admission_lookup(other, unique).collect()) == [(8, 3), (9, None)]
+
+
+def test_null_category_has_the_last_code(spark):
+    rows = spark.createDataFrame([("b",), (None,), ("a",), (None,)], "race STRING")
+    codes = {r.category: r.code for r in sequences.fit_category_codes(rows, ["race"]).collect()}
+    assert codes == {"a": 0, "b": 1, None: 2}
+    assert sequences.category_sizes(sequences.fit_category_codes(rows, ["race"])) == {"race": 2}
 
 
 def test_policy_validation():

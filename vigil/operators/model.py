@@ -145,6 +145,10 @@ def _matrix(frame: pd.DataFrame) -> np.ndarray:
     return np.stack([np.asarray(f, dtype=np.float64) for f in frame["features"]])
 
 
+#: Samples that a task holds as arrays at once.
+CHUNK_ROWS = 4096
+
+
 def fit_classifiers(
     train: DataFrame,
     learning_rates: list[float],
@@ -154,57 +158,54 @@ def fit_classifiers(
     seed: int = 7,
     shards: int | None = None,
     shard_key: list[str] | None = None,
-    max_rows_per_shard: int = 50_000,
 ) -> list[Perceptron]:
     """Fit one model per learning rate by ``passes`` data-parallel passes of mini-batch Adam.
 
     All rates train in the same jobs: each pass reads the samples once,
     and every task trains each rate's replica on its shard with the same
     mini-batch order.  With ``shards`` the samples are hashed by
-    ``shard_key`` over at least that many partitions, and over more when
-    needed to keep each partition at most ``max_rows_per_shard`` samples:
-    small inputs still average several replicas, and no task ever holds
-    more than one bounded shard.  Without ``shards`` the input's own
+    ``shard_key`` over that many partitions, whatever their number.  Each task
+    trains on ``CHUNK_ROWS`` samples at a time, so its memory does not grow
+    with its shard.  Without ``shards`` the input's own
     partitions are the replicas.
     """
     stats = train.agg(
         F.max(F.size("features")).alias("d"),
         F.avg(F.col("label").cast("double")).alias("prior"),
-        F.count(F.lit(1)).alias("n"),
     ).first()
-    if not stats["n"]:
+    if stats["d"] is None:
         raise ValueError("no training samples")
-    d, prior, n_samples = int(stats["d"]), stats["prior"], stats["n"]
+    d, prior = int(stats["d"]), stats["prior"]
     rates = [float(r) for r in learning_rates]
     weights = [initial_weights(d, hidden, prior, seed) for _ in rates]
     key = list(shard_key or [])
     data = train.select(*key, "features", F.col("label").cast("double").alias("label"))
     if shards:
-        shards = max(shards, math.ceil(n_samples / max_rows_per_shard))
         data = data.repartition(shards, *[F.col(c) for c in key]) if key else data.repartition(shards)
+    if key:
+        # Rows reach a shard in shuffle order; a fixed order makes the seeded
+        # mini-batches independent of how the input was split.
+        data = data.sortWithinPartitions(*key)
     for pass_no in range(passes):
         starts = weights
 
         def run(frames: Iterator[pd.DataFrame], starts=starts, pass_no=pass_no) -> Iterator[pd.DataFrame]:
-            frames = [f for f in frames if len(f)]
-            if not frames:
-                return
-            part = pd.concat(frames, ignore_index=True)
-            if key:
-                # Rows reach a shard in shuffle order; a fixed order makes the
-                # seeded mini-batches independent of how the input was split.
-                part = part.sort_values(key, kind="stable", ignore_index=True)
-            x, y = _matrix(part), part["label"].to_numpy(dtype=np.float64)
             ctx = TaskContext.get()
-            partition = ctx.partitionId() if ctx else 0
-            for m, (rate, start) in enumerate(zip(rates, starts)):
-                rng = np.random.default_rng([seed, pass_no, partition])
-                new = adam_pass(start, x, y, d, hidden, rate, batch_size, rng)
+            rngs = [np.random.default_rng([seed, pass_no, ctx.partitionId() if ctx else 0]) for _ in rates]
+            current, n = list(starts), 0
+            for frame in frames:
+                for at in range(0, len(frame), CHUNK_ROWS):
+                    part = frame.iloc[at : at + CHUNK_ROWS]
+                    x, y = _matrix(part), part["label"].to_numpy(dtype=np.float64)
+                    n += len(y)
+                    for m, rate in enumerate(rates):
+                        current[m] = adam_pass(current[m], x, y, d, hidden, rate, batch_size, rngs[m])
+            for m, new in enumerate(current if n else []):
                 yield pd.DataFrame({
                     "m": np.full(len(new), m, dtype=np.int32),
                     "i": np.arange(len(new), dtype=np.int32),
-                    "wn": new * len(y),
-                    "n": len(y),
+                    "wn": new * n,
+                    "n": n,
                 })
 
         local = data.mapInPandas(run, "m INT, i INT, wn DOUBLE, n BIGINT")
@@ -224,11 +225,10 @@ def fit_classifier(
     seed: int = 7,
     shards: int | None = None,
     shard_key: list[str] | None = None,
-    max_rows_per_shard: int = 50_000,
 ) -> Perceptron:
     """Fit one model; see ``fit_classifiers``."""
     return fit_classifiers(
-        train, [learning_rate], hidden, passes, batch_size, seed, shards, shard_key, max_rows_per_shard
+        train, [learning_rate], hidden, passes, batch_size, seed, shards, shard_key
     )[0]
 
 

@@ -124,6 +124,7 @@ def categories_as_text(df: DataFrame) -> DataFrame:
 def fit_category_codes(fit_on: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per column, code = position of the value among the sorted distinct non-null values.
 
+    A column with nulls also has a row for them, whose code is the number of those values.
     Text sorts by Unicode code point (Spark compares UTF-8 bytes), so case
     and spaces matter.
     """
@@ -134,9 +135,8 @@ def fit_category_codes(fit_on: DataFrame, columns: list[str] | None = None) -> D
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("category")) for c in columns])
         ).alias("_c")
     ).select("_c.column", "_c.category")
-    distinct = long.where(F.col("category").isNotNull()).distinct()
-    w = Window.partitionBy("column").orderBy("category")
-    return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    w = Window.partitionBy("column").orderBy(F.col("category").asc_nulls_last())
+    return long.distinct().withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
 def apply_category_codes(
@@ -144,8 +144,7 @@ def apply_category_codes(
 ) -> DataFrame:
     """Add ``<column>_code`` per category; null or unseen values get the column's size.
 
-    The code table has one row per distinct fitted value, so it is
-    broadcast; the per-column sizes are four numbers read on the driver.
+    The per-column sizes are four numbers read on the driver.
     """
     columns = STATIC_CATEGORIES if columns is None else columns
     out = categories_as_text(df) if "diagnosis" in columns else df
@@ -155,7 +154,7 @@ def apply_category_codes(
         mapping = codes.where(F.col("column") == F.lit(c)).select(
             F.col("category").alias(f"_{c}_value"), F.col("code").alias(f"_{c}_code")
         )
-        out = out.join(F.broadcast(mapping), F.col(c).cast("string") == F.col(f"_{c}_value"), "left")
+        out = out.join(mapping, F.col(c).cast("string") == F.col(f"_{c}_value"), "left")
         out = out.withColumn(
             f"{c}_code", F.coalesce(F.col(f"_{c}_code"), F.lit(int(sizes.get(c, 0))))
         ).drop(f"_{c}_value", f"_{c}_code")
@@ -163,8 +162,8 @@ def apply_category_codes(
 
 
 def category_sizes(codes: DataFrame) -> dict[str, int]:
-    """Number of fitted values per column (a few numbers, read on the driver)."""
-    return {r["column"]: r["n"] for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    """Number of fitted non-null values per column (a few numbers, read on the driver)."""
+    return {r["column"]: r["n"] for r in codes.groupBy("column").agg(F.count("category").alias("n")).collect()}
 
 
 def fit_scales(fit_on: DataFrame, features: list[str] | None = None) -> DataFrame:

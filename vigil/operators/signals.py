@@ -36,12 +36,10 @@ def signal_items(
     """Requested signals with their item id and the dictionary's label and unit."""
     chosen = resolve_signals(names, catalogue if catalogue is not None else DEFAULT_STUDY.signals)
     wanted = spark.createDataFrame(list(chosen.items()), "signal STRING, itemid BIGINT")
-    # The catalogue is a handful of rows, so it is broadcast; the dictionary
-    # side is filtered to those items before the join.
     dictionary = items.select("itemid", "label", "unitname").where(
         F.col("itemid").isin(list(chosen.values()))
     )
-    return F.broadcast(wanted).join(dictionary, "itemid", "left").select(
+    return wanted.join(dictionary, "itemid", "left").select(
         "signal", "itemid", "label", "unitname"
     )
 
@@ -112,11 +110,15 @@ def reading_bins(readings: DataFrame, study: StudyDesign = DEFAULT_STUDY) -> Dat
 def cohort_summary(cohort: DataFrame, readings: DataFrame) -> DataFrame:
     """Per arm: stays, anchors, stays without any look-back reading, readings per stay.
 
+    Only readings with a value count, and one in the windows of two anchors counts once.
+
     A quick check of each extract: a jump in stays without readings or a
     drop in readings per stay points at a broken chart feed before any
     model sees it.
     """
-    per_stay = readings.groupBy("subject_id", "stay_id").agg(F.count(F.lit(1)).alias("_readings"))
+    per_stay = readings.groupBy("subject_id", "stay_id").agg(
+        F.count_distinct("signal", "charttime", "valuenum").alias("_readings")
+    ).where("_readings > 0")
     stays = cohort.groupBy("subject_id", "stay_id").agg(
         F.max("label").alias("label"), F.count(F.lit(1)).alias("_anchors")
     )

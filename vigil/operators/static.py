@@ -22,19 +22,11 @@ def first_race_by_subject(admissions: DataFrame) -> DataFrame:
 
 
 def stay_admission_lookup(stay_ids: DataFrame, stays: DataFrame) -> DataFrame:
-    """``hadm_id`` of each requested ``stay_id``; a duplicated stay id fails the job.
-
-    The lookup table is aggregated per stay, so the check costs no extra
-    pass: a requested stay with two or more rows raises when it is joined.
-    """
-    lookup = stays.groupBy("stay_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("hadm_id").alias("_hadm")
-    )
-    hadm = F.when(
-        F.col("_n") > 1,
-        F.raise_error(F.concat(F.lit("stay_id is not unique: "), F.col("stay_id").cast("string"))),
-    ).otherwise(F.col("_hadm")).cast("bigint")
-    return stay_ids.select("stay_id").join(lookup, "stay_id", "left").select(
+    """``hadm_id`` of each requested ``stay_id``; any stay id found twice in ``stays`` fails the job."""
+    most = stays.groupBy("stay_id").count().agg(F.max("count")).scalar()
+    hadm = F.when(most > 1, F.raise_error(F.lit("stay_id is not unique in the stays table"))).otherwise(
+        F.col("hadm_id")).cast("bigint")
+    return stay_ids.select("stay_id").join(stays.select("stay_id", "hadm_id"), "stay_id", "left").select(
         "stay_id", hadm.alias("hadm_id")
     )
 
@@ -52,13 +44,11 @@ def crosswalk_first_target(crosswalk: DataFrame) -> DataFrame:
 def harmonize_codes(diagnoses: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Add ``diagnosis``: version 9 mapped through the crosswalk, version 10 kept.
 
-    The crosswalk is a fixed reference table (one row per source code after
-    ranking), so it is broadcast and the diagnoses are never shuffled for
-    the mapping.
+    The crosswalk has one row per source code after ranking.
     """
     first = crosswalk_first_target(crosswalk).withColumnRenamed("icd9_code", "_src")
     joined = diagnoses.join(
-        F.broadcast(first),
+        first,
         (F.col("icd_version") == F.lit(9)) & (F.col("icd_code") == F.col("_src")),
         "left",
     )

@@ -22,7 +22,7 @@ SPLIT_SEED = 2024
 HIDDEN = 32
 LEARNING_RATE = 0.03
 TRAINING_PASSES = 2
-FIT_PASSES = 2
+FIT_PASSES = 8
 CANDIDATE_RATES = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3)
 MODEL_SEED = 7
 # Replicas averaged per pass: the samples are hashed by key over this many

@@ -193,7 +193,8 @@ HEART_RATE_READINGS_SQL = (
 COHORT_LOOKBACK_READINGS_SQL = "WITH" + COHORT_CTES + "," + READING_CTES + "\nSELECT * FROM readings"
 
 COHORT_SUMMARY_SQL = "WITH" + COHORT_CTES + "," + READING_CTES + """,
-per_stay AS (SELECT subject_id, stay_id, count(*) AS n FROM readings GROUP BY subject_id, stay_id),
+per_stay AS (SELECT subject_id, stay_id, count(DISTINCT (signal, charttime, valuenum)) AS n FROM readings
+  WHERE valuenum IS NOT NULL GROUP BY subject_id, stay_id),
 stays AS (SELECT subject_id, stay_id, max(label) AS label, count(*) AS anchors FROM cohort GROUP BY subject_id, stay_id)
 SELECT s.label, count(*) AS n_stays, sum(s.anchors) AS n_anchors,
        count(*) FILTER (WHERE p.n IS NULL) AS stays_without_readings,
@@ -350,5 +351,5 @@ long AS (
   UNION ALL SELECT 'diagnosis', diagnosis FROM s
 )
 SELECT "column", category,
-       CAST(row_number() OVER (PARTITION BY "column" ORDER BY category) - 1 AS INTEGER) AS code
-FROM (SELECT DISTINCT "column", category FROM long WHERE category IS NOT NULL)"""
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY category NULLS LAST) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT "column", category FROM long)"""
