@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from vigil.llm.arrays import text_slices, words_of
-from vigil.llm.word_tokens import word_encoder
+from vigil.llm.word_tokens import WordEncoder
 
 DIMENSIONS, BITS, BUCKETS = 3, 16, 4096
 END = np.array([1], "<u4").tobytes()
@@ -119,7 +119,8 @@ def pack(documents: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(shared.value)
+        # One a task: idle workers live on, and would keep its memory from later stages.
+        encoder = WordEncoder(shared.value)
         packer = _Packer(sequence_tokens, TaskContext.get().partitionId() << 32)
         for batch in batches:
             id_type = batch.schema.field("id").type

@@ -1,8 +1,8 @@
 """Token ids of whole texts from a word-level BPE file, encoded word by word.
 
 The vocabulary file drops white space and never joins words across it, so the
-ids of a text are those of its words in order.  Each worker encodes a word once
-and keeps its ids in a bounded cache.
+ids of a text are those of its words in order.  An encoder keeps the
+ids of the words it met in a bounded cache.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ class WordEncoder:
         self.parts = regex.compile(split)
         self.marks = [t["content"] for t in rules["added_tokens"]]
         self.letters = byte_letters()
-        self.part_ids = RecentCache(self._encode_part, CACHED)
+        # Most words are a single part, so one cache serves words and their parts.
         self.word_ids = RecentCache(self._encode_word, CACHED)
 
     def _encode_part(self, part: str) -> bytes:
@@ -54,7 +54,8 @@ class WordEncoder:
     def _encode_word(self, word: str) -> bytes:
         if not SIMPLE.fullmatch(word) or any(m in word for m in self.marks):
             return self._by_library(word)
-        return b"".join(map(self.part_ids.__getitem__, self.parts.findall(word.lower())))
+        parts = self.parts.findall(word.lower())
+        return self._encode_part(word) if parts == [word] else b"".join(map(self.word_ids.__getitem__, parts))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -62,8 +63,3 @@ class WordEncoder:
         if OTHER_SPACE.search(text):
             return self._by_library(text)
         return b"".join(map(self.word_ids.__getitem__, text.split()))
-
-
-@lru_cache(maxsize=1)
-def word_encoder(vocabulary: bytes) -> WordEncoder:
-    return WordEncoder(vocabulary)
