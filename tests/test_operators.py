@@ -171,3 +171,25 @@ def test_delimited_roundtrip_and_bad_timestamp(spark):
         fh.write("1,2,3,A,B,not-a-time,,1.0\n")
     with pytest.raises(Exception):
         read_delimited(spark, os.path.dirname(bad), schema_of("icustays")).collect()
+
+
+def test_empty_text_and_null_stay_distinct(spark):
+    path = fresh_path(spark, "empty-text-test")
+    rows = [(1, ""), (2, None), (3, " a,\"b\" ")]
+    write_delimited(spark.createDataFrame(rows, "id BIGINT, note STRING"), path)
+    assert sorted(map(tuple, read_delimited(spark, path, "id BIGINT, note STRING").collect())) == rows
+
+
+def test_implausible_readings_count_once(spark):
+    # Made-up values: two anchors share the 10:00 reading, and one stay has no anchor.
+    anchors = spark.createDataFrame(
+        [(1, 10, ts("2150-01-02 11:00:00")), (1, 10, ts("2150-01-02 12:00:00"))],
+        "subject_id BIGINT, stay_id BIGINT, referencetime TIMESTAMP_NTZ",
+    )
+    values = [(10, "10:00:00", 301.0), (10, "10:30:00", 0.0), (10, "10:40:00", None), (10, "12:00:00", 300.0), (10, "12:00:01", -1.0), (11, "10:00:00", -1.0)]
+    charts = make(spark, "chartevents", [
+        dict(subject_id=1, stay_id=s, charttime=ts(f"2150-01-02 {t}"), itemid=220045, valuenum=v) for s, t, v in values
+    ])
+    found = {r["signal"]: tuple(r)[1:] for r in signals.signal_plausibility(charts, anchors).collect()}
+    assert found.pop("HR") == (4, 1, 1, 1, 1)
+    assert len(found) == 5 and set(found.values()) == {(0, 0, 0, 0, 0)}

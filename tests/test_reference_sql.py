@@ -26,6 +26,7 @@ CASES = {
     jobs.cohort_lookback_readings: sql.COHORT_LOOKBACK_READINGS_SQL,
     jobs.reading_bins: sql.READING_BINS_SQL,
     jobs.cohort_summary: sql.COHORT_SUMMARY_SQL,
+    jobs.signal_plausibility: sql.SIGNAL_PLAUSIBILITY_SQL,
     jobs.time_spine: sql.TIME_SPINE_SQL,
     jobs.bin_mean: sql.BIN_MEAN_SQL,
     jobs.bin_min: sql.BIN_MIN_SQL,

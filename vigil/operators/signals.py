@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from vigil.functions.time import bins_back, shift_hours
 from vigil.study import DEFAULT_STUDY, StudyDesign
 
+# Highest value of each vital sign that a patient can plausibly have; all lie above 0.
+PLAUSIBLE_MAXIMUM = {"HR": 300.0, "RR": 100.0, "SpO2": 100.0, "SBP": 300.0, "DBP": 200.0, "MAP": 250.0}
+
 
 def resolve_signals(names: Sequence[str] | None, catalogue: dict[str, int]) -> dict[str, int]:
     """Map signal names to item ids; an unknown name is an error (exact case)."""
@@ -130,3 +133,42 @@ def cohort_summary(cohort: DataFrame, readings: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_readings"), F.lit(0)).alias("n_readings"),
         (F.coalesce(F.sum("_readings"), F.lit(0)) / F.count(F.lit(1))).alias("readings_per_stay"),
     )
+
+
+def signal_plausibility(
+    charts: DataFrame,
+    anchors: DataFrame,
+    study: StudyDesign = DEFAULT_STUDY,
+    maximum: dict[str, float] | None = None,
+) -> DataFrame:
+    """Per signal: look-back readings, those without value, too low or too high, and the stays affected.
+
+    Values reach the hourly bins unchecked, so one mistyped reading can become a
+    bin's extreme.  A reading inside several anchors' windows counts once.
+    """
+    maximum = PLAUSIBLE_MAXIMUM if maximum is None else maximum
+    windows = anchors.select(
+        F.col("subject_id").alias("_subject"), F.col("stay_id").alias("_stay"),
+        shift_hours("referencetime", study.lookback_hours).alias("_start"), F.col("referencetime").alias("_end"),
+    )
+    inside = signal_events(charts, study.signals).join(
+        windows,
+        (F.col("subject_id") == F.col("_subject")) & (F.col("stay_id") == F.col("_stay"))
+        & (F.col("charttime") >= F.col("_start")) & (F.col("charttime") <= F.col("_end")),
+        "left_semi",
+    )
+    limits = F.create_map(*[F.lit(x) for name, item in study.signals.items() for x in (item, float(maximum[name]))])
+    low, high = F.col("valuenum") <= 0, F.col("valuenum") > F.try_element_at(limits, F.col("itemid"))
+    counts = {
+        "n_readings": F.count(F.lit(1)),
+        "n_null": F.count_if(F.col("valuenum").isNull()),
+        "n_low": F.count_if(low),
+        "n_high": F.count_if(high),
+        "n_stays": F.count_distinct(F.when(low | high, F.col("stay_id"))),
+    }
+    found = inside.groupBy("itemid").agg(*[c.alias(name) for name, c in counts.items()])
+    # Signals without readings are listed too.
+    wanted = charts.sparkSession.createDataFrame(list(study.signals.items()), "signal STRING, itemid BIGINT")
+    return wanted.join(found, "itemid", "left").select(
+        "signal", *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in counts]
+    )

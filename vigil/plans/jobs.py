@@ -105,6 +105,15 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.cohort_summary(c, signals.cohort_lookback_readings(t.chartevents, c, STUDY))
 
 
+def signal_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implausible look-back readings per signal, over all cases and all eligible controls."""
+    t = _tables(spark, data_dir)
+    cases = cohort.case_cohort(t.procedureevents, t.icustays, STUDY)
+    controls = cohort.eligible_controls(t.icustays, cases, STUDY)
+    anchors = cases.select(*panel.ANCHOR_KEY).unionByName(controls.select(*panel.ANCHOR_KEY))
+    return signals.signal_plausibility(t.chartevents, anchors, STUDY)
+
+
 def _reading_bins(t: ClinicalTables, cohort_df: DataFrame | None = None) -> DataFrame:
     c = _cohort(t) if cohort_df is None else cohort_df
     return signals.reading_bins(signals.cohort_lookback_readings(t.chartevents, c, STUDY), STUDY)

@@ -192,6 +192,22 @@ HEART_RATE_READINGS_SQL = (
 
 COHORT_LOOKBACK_READINGS_SQL = "WITH" + COHORT_CTES + "," + READING_CTES + "\nSELECT * FROM readings"
 
+SIGNAL_PLAUSIBILITY_SQL = "WITH" + COHORT_CTES + f""",
+anchors AS (SELECT * FROM cases UNION ALL SELECT * FROM eligible),
+inside AS (
+  SELECT {_SIGNAL_CASE} AS signal, e.stay_id, CASE WHEN isnan(e.valuenum) THEN NULL ELSE e.valuenum END AS v
+  FROM chartevents e
+  WHERE EXISTS (
+    SELECT 1 FROM anchors a WHERE a.subject_id = e.subject_id AND a.stay_id = e.stay_id
+      AND e.charttime >= a.referencetime - INTERVAL 24 HOUR AND e.charttime <= a.referencetime)
+),
+limits(signal, most) AS (VALUES ('HR', 300), ('RR', 100), ('SpO2', 100), ('SBP', 300), ('DBP', 200), ('MAP', 250))
+SELECT l.signal, count(i.stay_id) AS n_readings,
+       count(*) FILTER (i.stay_id IS NOT NULL AND i.v IS NULL) AS n_null,
+       count(*) FILTER (i.v <= 0) AS n_low, count(*) FILTER (i.v > l.most) AS n_high,
+       count(DISTINCT i.stay_id) FILTER (i.v <= 0 OR i.v > l.most) AS n_stays
+FROM limits l LEFT JOIN inside i ON i.signal = l.signal GROUP BY l.signal"""
+
 COHORT_SUMMARY_SQL = "WITH" + COHORT_CTES + "," + READING_CTES + """,
 per_stay AS (SELECT subject_id, stay_id, count(DISTINCT (signal, charttime, valuenum)) AS n FROM readings
   WHERE valuenum IS NOT NULL GROUP BY subject_id, stay_id),

@@ -8,17 +8,23 @@ Writes put a header row first and leave nulls as empty fields.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Private-use character that stands for a quoted empty field while reading.
+EMPTY_TEXT = "\uE000"
 
 
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType | str, sep: str = ","
 ) -> DataFrame:
-    """Read headed text with declared types; any unparsable field fails the job."""
-    return (
+    """Read headed text with declared types; any unparsable field fails the job.
+
+    An empty field is null, and a quoted empty field (``""``) is empty text.
+    """
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
@@ -28,8 +34,11 @@ def read_delimited(
         .option("enforceSchema", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("nullValue", "")
+        .option("emptyValue", EMPTY_TEXT)
         .csv(path)
     )
+    texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
