@@ -65,3 +65,18 @@ def test_cohort_reads_each_table_once(spark, folder):
     lines = final.split("\n")
     assert sum("FileScan" in x and "procedureevents" in x for x in lines) == 1
     assert sum("FileScan" in x and "icustays" in x for x in lines) == 1
+
+
+def test_long_stay_is_joined_in_parts(spark, folder):
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in limits:
+        spark.conf.set(name, "-1")
+    try:
+        plan = _plan(jobs.bin_policy_aggregate(spark, folder))
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    # Both sides of the join are dealt out by stay and part; the combined bins move on their own.
+    assert sum("_part" in line for line in shuffles) == 2
+    assert any("_part" not in line and "bin_hour" in line for line in shuffles)

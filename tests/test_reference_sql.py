@@ -27,6 +27,8 @@ CASES = {
     jobs.reading_bins: sql.READING_BINS_SQL,
     jobs.cohort_summary: sql.COHORT_SUMMARY_SQL,
     jobs.signal_plausibility: sql.SIGNAL_PLAUSIBILITY_SQL,
+    jobs.cohort_flow: sql.COHORT_FLOW_SQL,
+    jobs.signal_discrimination: sql.SIGNAL_DISCRIMINATION_SQL,
     jobs.time_spine: sql.TIME_SPINE_SQL,
     jobs.bin_mean: sql.BIN_MEAN_SQL,
     jobs.bin_min: sql.BIN_MIN_SQL,

@@ -11,7 +11,7 @@ from vigil.plans.compare import same_rows
 from vigil.plans.feature_table import run_feature_job
 from vigil.session import fresh_path
 from vigil.sources.tables import read_table
-from vigil.sources.text import write_delimited
+from vigil.sources.text import read_delimited, write_delimited
 
 TABLES = ["patients", "admissions", "icustays", "diagnoses_icd", "procedureevents", "chartevents", "d_items", "icd_crosswalk"]
 
@@ -51,3 +51,15 @@ def test_malformed_timestamp_fails_the_job(spark, text_copy):
         fh.write("\n".join(lines) + "\n")
     with pytest.raises(Exception, match="(?i)malformed"):
         run_feature_job(spark, broken, fmt="csv").collect()
+
+
+def test_columns_are_found_by_name(spark, tmp_path):
+    path = str(tmp_path / "extract.csv")
+    # Made-up rows: other column order, an unused column, a line break, quotes, and empty text.
+    with open(path, "w") as fh:
+        fh.write('note,extra,id\n"first line\nsecond, ""quoted"" ",x,1\n"",y,2\n,z,3\n')
+    rows = read_delimited(spark, path, "id BIGINT, note STRING").collect()
+    assert [tuple(r) for r in rows] == [(1, 'first line\nsecond, "quoted" '), (2, ""), (3, None)]
+    with pytest.raises(ValueError, match="absent"):
+        read_delimited(spark, path, "id BIGINT, absent STRING")
+    assert read_delimited(spark, path, "id BIGINT, absent STRING", optional=True).columns == ["id"]

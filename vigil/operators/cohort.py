@@ -160,3 +160,40 @@ def cohort_stays(cohort: DataFrame) -> DataFrame:
     return cohort.groupBy(*STAY_KEY).agg(
         F.max("label").alias("label"), F.max("referencetime").alias("anchor")
     )
+
+
+FLOW_OUTCOMES = {
+    "stay": ("case", "control", "length_unknown", "short", "no_end"),
+    "trigger": ("used", "short_stay", "outside"),
+}
+
+
+def cohort_flow(procedures: DataFrame, stays: DataFrame, study: StudyDesign = DEFAULT_STUDY) -> DataFrame:
+    """What became of every stay and every distinct trigger: used by the study, or why not.
+
+    Each stay and each trigger is in one outcome; outcomes without any are listed with zero.
+    """
+    long = F.col("los") >= F.lit(study.min_los_days)
+    cases = case_cohort(procedures, stays, study).select(*STAY_KEY).distinct().withColumn("_case", F.lit(True))
+    stay_outcome = (
+        F.when(F.col("los").isNull(), "length_unknown").when(~long, "short")
+        .when(F.col("outtime").isNull(), "no_end").when(F.col("_case"), "case").otherwise("control")
+    )
+    of_stays = stays.join(cases, STAY_KEY, "left").select(
+        F.lit("stay").alias("unit"), stay_outcome.alias("outcome"), "subject_id"
+    )
+    triggers = trigger_events(procedures, study.trigger_item).distinct()
+    matched = trigger_stay_matches(triggers, stays).groupBy("subject_id", "starttime").agg(
+        F.max(F.coalesce(long, F.lit(False))).alias("_long")
+    )
+    trigger_outcome = F.when(F.col("_long"), "used").when(~F.col("_long"), "short_stay").otherwise("outside")
+    of_triggers = triggers.join(matched, ["subject_id", "starttime"], "left").select(
+        F.lit("trigger").alias("unit"), trigger_outcome.alias("outcome"), "subject_id"
+    )
+    found = of_stays.unionByName(of_triggers).groupBy("unit", "outcome").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("subject_id").alias("n_subjects")
+    )
+    wanted = stays.sparkSession.createDataFrame(
+        [(unit, o) for unit, outcomes in FLOW_OUTCOMES.items() for o in outcomes], "unit STRING, outcome STRING"
+    )
+    return wanted.join(found, ["unit", "outcome"], "left").fillna(0, ["n", "n_subjects"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.time import bins_back, shift_hours
@@ -14,6 +14,10 @@ from vigil.study import DEFAULT_STUDY, StudyDesign
 PLAUSIBLE_MAXIMUM = {"HR": 300.0, "RR": 100.0, "SpO2": 100.0, "SBP": 300.0, "DBP": 200.0, "MAP": 250.0}
 
 
+# Parts that each stay's readings are joined in, so that no task has to take a very long stay whole.
+STAY_PARTS = 8
+
+
 def resolve_signals(names: Sequence[str] | None, catalogue: dict[str, int]) -> dict[str, int]:
     """Map signal names to item ids; an unknown name is an error (exact case)."""
     if names is None:
@@ -65,17 +69,21 @@ def lookback_readings(
 ) -> DataFrame:
     """Readings of the same stay in ``[anchor - lookback, anchor]``, per anchor.
 
-    The join is an equi-join on (subject, stay) plus a range filter; Spark
-    broadcasts the cohort when its measured size allows and otherwise
-    shuffles both sides on the stay key (AQE splits a skewed stay).  A
+    The join is an equi-join on (subject, stay, part) plus a range filter.
+    Readings are dealt to parts by their hash and each anchor is repeated for
+    every part, so a shuffle join spreads a stay over several tasks, and an
+    aggregate by stay combines within them before its own shuffle.  A
     reading inside two anchors' windows is returned once per anchor.
     """
-    events = signal_events(charts, signals)
-    anchors = cohort.withColumn("_start", shift_hours("referencetime", lookback_hours))
-    joined = events.join(anchors, ["subject_id", "stay_id"]).where(
+    part = F.pmod(F.xxhash64("charttime", "itemid", "valuenum"), F.lit(STAY_PARTS))
+    events = signal_events(charts, signals).withColumn("_part", part.cast("int"))
+    anchors = cohort.withColumn("_start", shift_hours("referencetime", lookback_hours)).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(STAY_PARTS - 1)))
+    )
+    joined = events.join(anchors, ["subject_id", "stay_id", "_part"]).where(
         (F.col("charttime") >= F.col("_start")) & (F.col("charttime") <= F.col("referencetime"))
     )
-    return joined.drop("_start").withColumn("signal", signal_name_column(signals))
+    return joined.drop("_start", "_part").withColumn("signal", signal_name_column(signals))
 
 
 def signal_readings(
@@ -172,3 +180,39 @@ def signal_plausibility(
     return wanted.join(found, "itemid", "left").select(
         "signal", *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in counts]
     )
+
+
+def signal_discrimination(binned: DataFrame, study: StudyDesign = DEFAULT_STUDY) -> DataFrame:
+    """Per signal and bin, how often a case stay's mean lies above a control stay's (ties count half).
+
+    The share of pairs comes from counts per distinct value, never from pairs.
+    Running counts are taken within unit-wide ranges of values first and then
+    over the ranges, so no task sorts all stays.
+    """
+    keys = ["signal", "bin_hour"]
+    means = binned.groupBy("subject_id", "stay_id", *keys).agg(
+        F.round(F.avg("valuenum"), 6).alias("value"), F.max("label").alias("label")
+    ).where("value IS NOT NULL")
+    by_value = means.groupBy(*keys, F.floor("value").alias("range"), "value").agg(
+        F.count_if(F.col("label") == 1).alias("cases"), F.count_if(F.col("label") == 0).alias("controls")
+    )
+
+    def controls_below(order: str, *within: str):
+        before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("controls").over(before), F.lit(0))
+
+    wins = F.col("cases") * (controls_below("value", *keys, "range") + F.col("controls") / 2)
+    by_range = by_value.withColumn("wins", wins).groupBy(*keys, "range").agg(
+        *[F.sum(c).alias(c) for c in ("cases", "controls", "wins")]
+    )
+    total = by_range.withColumn("wins", F.col("wins") + F.col("cases") * controls_below("range", *keys)).groupBy(
+        *keys).agg(*[F.sum(c).alias(c) for c in ("cases", "controls", "wins")])
+    # Bins without any value are listed too.
+    names = binned.sparkSession.createDataFrame([(n,) for n in study.signals], "signal STRING")
+    wanted = names.withColumn("bin_hour", F.explode(F.sequence(F.lit(0), F.lit(study.n_bins - 1))))
+    return wanted.join(total, keys, "left").select(
+        *keys,
+        F.coalesce("cases", F.lit(0).cast("long")).alias("n_case"),
+        F.coalesce("controls", F.lit(0).cast("long")).alias("n_control"),
+        F.try_divide("wins", F.col("cases").cast("double") * F.col("controls")).alias("auc"),
+    )

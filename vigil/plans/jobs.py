@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.operators import binning, cohort, panel, signals, static
 from vigil.plans import feature_table as ft
@@ -18,7 +19,7 @@ from vigil.session import fresh_path, materialize
 from vigil.sources.schemas import schema_of
 from vigil.sources.tables import ClinicalTables
 from vigil.sources.text import read_delimited, write_delimited
-from vigil.study import DEFAULT_STUDY, single_policy
+from vigil.study import CASE_LABEL, CONTROL_LABEL, DEFAULT_STUDY, single_policy
 
 STUDY = DEFAULT_STUDY
 
@@ -27,6 +28,13 @@ def _tables(spark: SparkSession, data_dir: str) -> ClinicalTables:
     return ClinicalTables(spark, data_dir)
 
 
+def _all_anchors(t: ClinicalTables) -> DataFrame:
+    """Cases and every eligible control, not a sample, with their label."""
+    cases = cohort.case_cohort(t.procedureevents, t.icustays, STUDY)
+    controls = cohort.eligible_controls(t.icustays, cases, STUDY)
+    return cases.withColumn("label", F.lit(CASE_LABEL)).unionByName(controls.withColumn("label", F.lit(CONTROL_LABEL)))
+
+
 def _cohort(t: ClinicalTables) -> DataFrame:
     # Written once: later steps read it several times (both arms, the
     # control exclusion, the statics), and the control draw must be shared.
@@ -77,6 +85,12 @@ def study_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cohort(_tables(spark, data_dir))
 
 
+def cohort_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays and triggers counted by what became of them in the study."""
+    t = _tables(spark, data_dir)
+    return cohort.cohort_flow(t.procedureevents, t.icustays, STUDY)
+
+
 # Signals and bins ------------------------------------------------------
 
 
@@ -108,10 +122,13 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible look-back readings per signal, over all cases and all eligible controls."""
     t = _tables(spark, data_dir)
-    cases = cohort.case_cohort(t.procedureevents, t.icustays, STUDY)
-    controls = cohort.eligible_controls(t.icustays, cases, STUDY)
-    anchors = cases.select(*panel.ANCHOR_KEY).unionByName(controls.select(*panel.ANCHOR_KEY))
-    return signals.signal_plausibility(t.chartevents, anchors, STUDY)
+    return signals.signal_plausibility(t.chartevents, _all_anchors(t).drop("label"), STUDY)
+
+
+def signal_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each signal separates cases from all eligible controls in each hour."""
+    t = _tables(spark, data_dir)
+    return signals.signal_discrimination(_reading_bins(t, _all_anchors(t)), STUDY)
 
 
 def _reading_bins(t: ClinicalTables, cohort_df: DataFrame | None = None) -> DataFrame:

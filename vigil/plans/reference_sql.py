@@ -208,6 +208,43 @@ SELECT l.signal, count(i.stay_id) AS n_readings,
        count(DISTINCT i.stay_id) FILTER (i.v <= 0 OR i.v > l.most) AS n_stays
 FROM limits l LEFT JOIN inside i ON i.signal = l.signal GROUP BY l.signal"""
 
+COHORT_FLOW_SQL = "WITH" + COHORT_CTES + """,
+stay_rows AS (
+  SELECT 'stay' AS unit, subject_id, CASE WHEN los IS NULL THEN 'length_unknown' WHEN los < 1.0 THEN 'short'
+    WHEN outtime IS NULL THEN 'no_end' WHEN stay_id IN (SELECT stay_id FROM cases) THEN 'case' ELSE 'control' END AS outcome
+  FROM icustays),
+triggers AS (SELECT DISTINCT subject_id, starttime FROM procedureevents WHERE itemid = 225466),
+trigger_rows AS (
+  SELECT 'trigger' AS unit, t.subject_id, CASE WHEN count(s.stay_id) = 0 THEN 'outside'
+    WHEN count(*) FILTER (s.los >= 1.0) > 0 THEN 'used' ELSE 'short_stay' END AS outcome
+  FROM triggers t LEFT JOIN icustays s ON s.subject_id = t.subject_id AND t.starttime BETWEEN s.intime AND s.outtime
+  GROUP BY t.subject_id, t.starttime),
+outcomes(unit, outcome) AS (VALUES ('stay', 'case'), ('stay', 'control'), ('stay', 'length_unknown'), ('stay', 'short'),
+  ('stay', 'no_end'), ('trigger', 'used'), ('trigger', 'short_stay'), ('trigger', 'outside'))
+SELECT o.unit, o.outcome, count(r.subject_id) AS n, count(DISTINCT r.subject_id) AS n_subjects
+FROM outcomes o LEFT JOIN (SELECT * FROM stay_rows UNION ALL BY NAME SELECT * FROM trigger_rows) r USING (unit, outcome)
+GROUP BY o.unit, o.outcome"""
+
+SIGNAL_DISCRIMINATION_SQL = "WITH" + COHORT_CTES + f""",
+anchors AS (SELECT *, 1 AS label FROM cases UNION ALL SELECT *, 0 AS label FROM eligible),
+means AS (
+  SELECT {_SIGNAL_CASE} AS signal, a.label, e.stay_id,
+    CAST(floor(epoch_us(a.referencetime - e.charttime) / 3600e6) AS INTEGER) AS bin_hour,
+    round(avg(CASE WHEN isnan(e.valuenum) THEN NULL ELSE e.valuenum END), 6) AS v
+  FROM chartevents e JOIN anchors a ON a.subject_id = e.subject_id AND a.stay_id = e.stay_id
+    AND e.charttime >= a.referencetime - INTERVAL 24 HOUR AND e.charttime <= a.referencetime
+  WHERE e.itemid IN ({_SIGNAL_ITEMS}) GROUP BY ALL),
+counts AS (SELECT signal, bin_hour, count(v) FILTER (label = 1) AS n_case, count(v) FILTER (label = 0) AS n_control
+  FROM means GROUP BY ALL),
+pairs AS (SELECT c.signal, c.bin_hour, avg(CASE WHEN c.v > k.v THEN 1.0 WHEN c.v = k.v THEN 0.5 ELSE 0.0 END) AS auc
+  FROM means c JOIN means k ON c.signal = k.signal AND c.bin_hour = k.bin_hour AND c.label = 1 AND k.label = 0
+  WHERE c.v IS NOT NULL AND k.v IS NOT NULL GROUP BY ALL)
+SELECT s.signal, CAST(b.bin_hour AS INTEGER) AS bin_hour, coalesce(n.n_case, 0) AS n_case,
+       coalesce(n.n_control, 0) AS n_control, p.auc
+FROM (VALUES {_SIGNAL_VALUES}) s(signal) CROSS JOIN range(24) b(bin_hour)
+LEFT JOIN counts n ON n.signal = s.signal AND n.bin_hour = b.bin_hour
+LEFT JOIN pairs p ON p.signal = s.signal AND p.bin_hour = b.bin_hour"""
+
 COHORT_SUMMARY_SQL = "WITH" + COHORT_CTES + "," + READING_CTES + """,
 per_stay AS (SELECT subject_id, stay_id, count(DISTINCT (signal, charttime, valuenum)) AS n FROM readings
   WHERE valuenum IS NOT NULL GROUP BY subject_id, stay_id),

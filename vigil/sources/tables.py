@@ -39,14 +39,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parqu
 
     ``csv`` is headed delimited text (a file or a folder of parts); a field
     that does not parse as its declared type, such as a malformed
-    timestamp, fails the job.
+    timestamp, fails the job.  Text may lack columns that the job does not use.
     """
     if fmt == "parquet":
         df = spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table, fmt))
     elif fmt == "csv":
         from vigil.sources.text import read_delimited
 
-        df = read_delimited(spark, table_path(data_dir, table, fmt), schema_of(table))
+        df = read_delimited(spark, table_path(data_dir, table, fmt), schema_of(table), optional=True)
     else:
         raise ValueError(f"unknown table format {fmt!r}; use one of {FORMATS}")
     return nan_to_null(df)

@@ -1,7 +1,7 @@
 """Headed delimited text: the format in which clinical extracts arrive.
 
-Reads always pass a full declared schema in header order and use FAILFAST,
-so a malformed timestamp or number raises instead of becoming null.
+Reads find their columns by header name, give them declared types and use
+FAILFAST, so a malformed timestamp or number raises instead of becoming null.
 Writes put a header row first and leave nulls as empty fields.
 """
 
@@ -9,25 +9,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Private-use character that stands for a quoted empty field while reading.
 EMPTY_TEXT = "\uE000"
+CHART_COLUMNS = (
+    "subject_id BIGINT, hadm_id BIGINT, stay_id BIGINT, charttime TIMESTAMP_NTZ, itemid BIGINT, "
+    "value STRING, valuenum DOUBLE"
+)
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType | str, sep: str = ","
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    sep: str = ",",
+    optional: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Read headed text with declared types; any unparsable field fails the job.
+    """Read the columns of ``schema`` from headed text, found by name in whatever order the file has.
 
-    An empty field is null, and a quoted empty field (``""``) is empty text.
+    Other columns of the file are ignored.  A column that the file lacks is an
+    error, or with ``optional`` left out of the result.  Any unparsable field fails
+    the job.  An empty field is null, and a quoted empty field (``""``) is empty text.
+
+    Quoted fields may hold line breaks.  Each file is then read by one task, so
+    deliver large tables in many files; ``multiline=False`` splits files of text without breaks.
     """
-    rows = (
-        spark.read.schema(schema)
-        .option("header", True)
+    reader = (
+        spark.read.option("header", True)
         .option("sep", sep)
+        .option("escape", '"')
+        .option("multiLine", multiline)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -35,12 +50,23 @@ def read_delimited(
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("nullValue", "")
         .option("emptyValue", EMPTY_TEXT)
-        .csv(path)
     )
+    declared = {f.name: f for f in (StructType.fromDDL(schema) if isinstance(schema, str) else schema)}
+    header = reader.csv(path).columns
+    missing = [name for name in declared if name not in header]
+    if missing and not optional:
+        raise ValueError(f"{path} lacks the column(s) {missing}; it has {header}")
+    in_file_order = StructType([declared.get(name, StructField(name, StringType())) for name in header])
+    rows = reader.schema(in_file_order).csv(path).select(*[name for name in declared if name in header])
     texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, StringType)]
     return rows.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
 
+def read_chart_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Chart rows of a hospital's text extract, with the columns that the jobs use and the text as entered."""
+    return read_delimited(spark, path, CHART_COLUMNS)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write headed text, nulls as empty fields, timestamps with microseconds.
 
@@ -52,6 +78,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
         df.write.mode(mode)
         .option("header", True)
         .option("sep", sep)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
