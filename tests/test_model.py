@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from vigil.operators import model
+from vigil.plans import learning
 
 
 def _samples(spark, n=400, d=12, seed=3):
@@ -69,3 +72,28 @@ def test_shared_pass_training_equals_separate_fits(spark):
         assert np.allclose(a.weights, b.weights)
     scored = model.score_many(together, data, ["label"]).groupBy("m").count().collect()
     assert sorted((r.m, r["count"]) for r in scored) == [(0, 150), (1, 150)]
+
+
+def test_category_inputs_train_like_indicator_columns():
+    rng = np.random.default_rng(5)
+    sizes = [3, 2, 4, 6]
+    slots = sum(sizes)
+    codes = np.stack([rng.integers(0, n, 200) + sum(sizes[:i]) for i, n in enumerate(sizes)], axis=1)
+    numbers = rng.normal(size=(200, 5))
+    y = (codes[:, 0] == 1).astype(float)
+    indicators = np.zeros((200, slots))
+    np.put_along_axis(indicators, codes, 1.0, axis=1)
+    d = slots + 5
+    start = model.initial_weights(d, 8, y.mean(), 0)
+    short = model.adam_pass(start, np.hstack([codes, numbers]), y, d, 8, 0.03, 32, np.random.default_rng(1), slots)
+    wide = model.adam_pass(start, np.hstack([indicators, numbers]), y, d, 8, 0.03, 32, np.random.default_rng(1))
+    assert np.allclose(short, wide)
+
+
+def test_model_trained_from_a_written_table_scores_the_same_when_loaded(spark, data_root):
+    scored = learning.saved_arrest_model(spark, os.path.join(data_root, "sf0.01")).toPandas()
+    assert scored["stay_id"].is_unique and set(scored["split"]) == {"train", "val"}
+    assert scored["p1"].between(0, 1).all() and (scored["p1"] - scored["p1_loaded"]).abs().max() <= 1e-9
+    val, share = scored[scored["split"] == "val"], scored[scored["split"] == "train"]["label"].mean()
+    loss = -np.log(np.where(val["label"] == 1, val["p1"], 1 - val["p1"])).mean()
+    assert loss < -np.log(np.where(val["label"] == 1, share, 1 - share)).mean()

@@ -27,7 +27,10 @@ def main(argv: list[str] | None = None) -> None:
     features.add_argument("--by-stay", action="store_true", help="join statics on subject and stay")
     features.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="input table format")
     train = sub.add_parser("train", help="fit the classifier and report validation loss")
-    train.add_argument("--data", required=True)
+    source = train.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of clinical tables")
+    source.add_argument("--table", help="feature table written with --by-stay")
+    train.add_argument("--model", help="new folder for the fitted model (with --table)")
     for name, text in (("stream-bins", "keep hourly vital-sign summaries of arriving chart files"),
                        ("stream-cases", "detect case anchors in arriving procedure files")):
         stream = sub.add_parser(name, help=text)
@@ -48,8 +51,15 @@ def main(argv: list[str] | None = None) -> None:
         )
         print(json.dumps({"rows": table.count(), "path": args.out}))
     elif args.command == "train":
-        from vigil.plans.learning import arrest_classifier_training
+        from vigil.operators.model import validation_loss
+        from vigil.plans.learning import arrest_classifier_training, train_from_table
 
+        if args.table:
+            if not args.model:
+                parser.error("--table needs --model")
+            scored = train_from_table(spark, args.table, args.model)
+            print(json.dumps(validation_loss(scored.where("split = 'val'")).first().asDict()))
+            return
         print(json.dumps(arrest_classifier_training(spark, args.data).first().asDict()))
     elif args.command == "stream-bins":
         from vigil.streaming.signal_bins import read_signal_bins, start_signal_bins

@@ -1,7 +1,9 @@
 """Two-class arrest classifier on sequence samples, trained data-parallel on Spark.
 
-Samples are assembled into a fixed-length feature array (one-hot static
-categories, scaled age, the scaled signals of every input step).  The model
+Samples are assembled into a short feature array: one input number per static
+category, scaled age, and the scaled signals of every input step.  A category
+selects its column of weights, so samples stay short however many values a
+category has.  The model
 has one tanh hidden layer and a logistic output, fitted by cross-entropy.
 
 Training is data-parallel: each pass is one Spark job in which every
@@ -17,6 +19,7 @@ for every sample.
 from __future__ import annotations
 
 import math
+import os
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,10 +27,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators.sequences import SIGNALS, STATIC_CATEGORIES
+from vigil.operators.sequences import (
+    SIGNALS,
+    STATIC_CATEGORIES,
+    apply_category_codes,
+    category_sizes,
+    fit_category_codes,
+    fit_scales,
+)
 
 # Task functions of this module are shipped by value, so executors run the
 # training and scoring steps without having the package installed.
@@ -49,41 +59,62 @@ def validation_loss(scored: DataFrame, label: str = "label", p1: str = "p1") ->
     )
 
 
-def assemble_features(
-    samples: DataFrame,
-    category_sizes: dict[str, int],
-    scales: dict[str, tuple[float | None, float | None]],
-) -> DataFrame:
-    """Add ``features``: one-hot statics, scaled age, scaled signals of each input step.
+@dataclass(frozen=True)
+class Encoding:
+    """Category codes, their number per column, and the mean and scale of each number."""
+
+    codes: DataFrame
+    sizes: dict[str, int]
+    scales: dict[str, tuple[float | None, float | None]]
+
+    @property
+    def slots(self) -> int:
+        """Inputs that the categories take: one per value, and one per column for other values."""
+        return sum(self.sizes.get(c, 0) + 1 for c in STATIC_CATEGORIES)
+
+
+def fit_encoding(rows: DataFrame) -> Encoding:
+    """Codes and scales of training rows."""
+    codes = fit_category_codes(rows)
+    scales = {r["feature"]: (r["mean"], r["scale"]) for r in fit_scales(rows).collect()}
+    return Encoding(codes, category_sizes(codes), scales)
+
 
-    Codes equal to a column's size (null or unseen at fitting) get their own
-    slot.  Scaled values that are null (no value anywhere) become 0, the
+def assemble_features(samples: DataFrame, encoding: Encoding) -> DataFrame:
+    """Add ``features``: each category's input number, scaled age, scaled signals of each input step.
+
+    Values that are null or unseen at fitting share one input per column.  Scaled values that are null (no value anywhere) become 0, the
     training mean.
     """
 
     def scaled(c, name):
-        mean, scale = scales.get(name, (None, None))
+        mean, scale = encoding.scales.get(name, (None, None))
         if mean is None or scale is None:
             return F.lit(0.0)
         return F.coalesce((c - F.lit(mean)) / F.lit(scale), F.lit(0.0))
 
-    def one_hot(code, size: int):
-        return F.transform(F.sequence(F.lit(0), F.lit(size)), lambda i: F.when(i == code, 1.0).otherwise(0.0))
-
-    parts = [one_hot(F.col(f"{c}_code"), category_sizes.get(c, 0)) for c in STATIC_CATEGORIES]
-    parts.append(F.array(scaled(F.col("age").cast("double"), "age")))
+    slots, first = [], 0
+    for c in STATIC_CATEGORIES:
+        slots.append((F.col(f"{c}_code") + F.lit(first)).cast("double"))
+        first += encoding.sizes.get(c, 0) + 1
+    parts = [F.array(*slots, scaled(F.col("age").cast("double"), "age"))]
     steps = F.transform(F.col("inputs"), lambda s: F.array(*[scaled(s.getField(n), n) for n in SIGNALS]))
     parts.append(F.flatten(steps))
-    return samples.withColumn("features", F.concat(*parts))
+    encoded = apply_category_codes(samples, encoding.codes, sizes=encoding.sizes)
+    return encoded.withColumn("features", F.concat(*parts))
 
 
 @dataclass(frozen=True)
 class Perceptron:
-    """Weights of a ``d -> hidden (tanh) -> 1 (logistic)`` network, flattened."""
+    """Weights of a ``d -> hidden (tanh) -> 1 (logistic)`` network, flattened.
+
+    The first ``slots`` inputs belong to the categories; without any, all features are numbers.
+    """
 
     weights: np.ndarray
     n_features: int
     hidden: int
+    slots: int = 0
 
     def parts(self):
         return _unpack(self.weights, self.n_features, self.hidden)
@@ -97,6 +128,29 @@ def _unpack(w: np.ndarray, d: int, h: int):
     return w1, b1, w2, b2
 
 
+def _split(x: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The category inputs of each sample, and its numbers."""
+    n = len(STATIC_CATEGORIES) if slots else 0
+    return x[:, :n].astype(np.int64), x[:, n:]
+
+
+def _hidden_layer(x: np.ndarray, w1: np.ndarray, b1: np.ndarray, slots: int) -> np.ndarray:
+    chosen, numbers = _split(x, slots)
+    z = numbers @ w1[:, slots:].T + b1
+    for column in chosen.T:
+        z += w1[:, column].T
+    return np.tanh(z)
+
+
+def _input_gradient(x: np.ndarray, dh: np.ndarray, d: int, slots: int) -> np.ndarray:
+    chosen, numbers = _split(x, slots)
+    grad = np.zeros((d, dh.shape[1]))
+    grad[slots:] = numbers.T @ dh
+    for column in chosen.T:
+        np.add.at(grad, column, dh)
+    return grad.T
+
+
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
@@ -114,7 +168,7 @@ def initial_weights(d: int, hidden: int, prior: float, seed: int) -> np.ndarray:
 
 def adam_pass(
     w: np.ndarray, x: np.ndarray, y: np.ndarray, d: int, hidden: int,
-    learning_rate: float, batch_size: int, rng: np.random.Generator,
+    learning_rate: float, batch_size: int, rng: np.random.Generator, slots: int = 0,
 ) -> np.ndarray:
     """One pass of mini-batch Adam over ``(x, y)`` starting from ``w``."""
     w = w.copy()
@@ -127,11 +181,11 @@ def adam_pass(
         idx = order[start : start + batch_size]
         xb, yb = x[idx], y[idx]
         w1, b1, w2, b2 = _unpack(w, d, hidden)
-        h = np.tanh(xb @ w1.T + b1)
+        h = _hidden_layer(xb, w1, b1, slots)
         p = _sigmoid(h @ w2 + b2)
         g = (p - yb) / len(idx)
         dh = np.outer(g, w2) * (1.0 - h * h)
-        grad = np.concatenate([(dh.T @ xb).ravel(), dh.sum(axis=0), h.T @ g, np.array([g.sum()])])
+        grad = np.concatenate([_input_gradient(xb, dh, d, slots).ravel(), dh.sum(axis=0), h.T @ g, np.array([g.sum()])])
         step += 1
         m = beta1 * m + (1 - beta1) * grad
         v = beta2 * v + (1 - beta2) * grad * grad
@@ -158,6 +212,7 @@ def fit_classifiers(
     seed: int = 7,
     shards: int | None = None,
     shard_key: list[str] | None = None,
+    slots: int = 0,
 ) -> list[Perceptron]:
     """Fit one model per learning rate by ``passes`` data-parallel passes of mini-batch Adam.
 
@@ -176,6 +231,8 @@ def fit_classifiers(
     if stats["d"] is None:
         raise ValueError("no training samples")
     d, prior = int(stats["d"]), stats["prior"]
+    if slots:
+        d += slots - len(STATIC_CATEGORIES)
     rates = [float(r) for r in learning_rates]
     weights = [initial_weights(d, hidden, prior, seed) for _ in rates]
     key = list(shard_key or [])
@@ -199,7 +256,7 @@ def fit_classifiers(
                     x, y = _matrix(part), part["label"].to_numpy(dtype=np.float64)
                     n += len(y)
                     for m, rate in enumerate(rates):
-                        current[m] = adam_pass(current[m], x, y, d, hidden, rate, batch_size, rngs[m])
+                        current[m] = adam_pass(current[m], x, y, d, hidden, rate, batch_size, rngs[m], slots)
             for m, new in enumerate(current if n else []):
                 yield pd.DataFrame({
                     "m": np.full(len(new), m, dtype=np.int32),
@@ -213,7 +270,7 @@ def fit_classifiers(
         weights = [np.zeros_like(w) for w in weights]
         for r in mixed:
             weights[r["m"]][r["i"]] = r["w"]
-    return [Perceptron(w, d, hidden) for w in weights]
+    return [Perceptron(w, d, hidden, slots) for w in weights]
 
 
 def fit_classifier(
@@ -225,23 +282,24 @@ def fit_classifier(
     seed: int = 7,
     shards: int | None = None,
     shard_key: list[str] | None = None,
+    slots: int = 0,
 ) -> Perceptron:
     """Fit one model; see ``fit_classifiers``."""
     return fit_classifiers(
-        train, [learning_rate], hidden, passes, batch_size, seed, shards, shard_key
+        train, [learning_rate], hidden, passes, batch_size, seed, shards, shard_key, slots
     )[0]
 
 
 def score(model: Perceptron, samples: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``p1``, the predicted probability of label 1, to ``keep`` columns."""
-    weights, d, hidden = model.weights, model.n_features, model.hidden
+    weights, d, hidden, slots = model.weights, model.n_features, model.hidden, model.slots
 
     def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         w1, b1, w2, b2 = _unpack(weights, d, hidden)
         for frame in frames:
             if not len(frame):
                 continue
-            h = np.tanh(_matrix(frame) @ w1.T + b1)
+            h = _hidden_layer(_matrix(frame), w1, b1, slots)
             out = frame[keep].copy()
             out["p1"] = _sigmoid(h @ w2 + b2)
             yield out
@@ -253,6 +311,7 @@ def score(model: Perceptron, samples: DataFrame, keep: list[str]) -> DataFrame:
 def score_many(models: list[Perceptron], samples: DataFrame, keep: list[str]) -> DataFrame:
     """``p1`` of every model for every sample in one pass, tagged with the model's index ``m``."""
     parts = [(m.weights, m.n_features, m.hidden) for m in models]
+    slots = models[0].slots
 
     def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpacked = [_unpack(w, d, h) for w, d, h in parts]
@@ -263,8 +322,31 @@ def score_many(models: list[Perceptron], samples: DataFrame, keep: list[str]) ->
             for m, (w1, b1, w2, b2) in enumerate(unpacked):
                 out = frame[keep].copy()
                 out.insert(0, "m", np.int32(m))
-                out["p1"] = _sigmoid(np.tanh(x @ w1.T + b1) @ w2 + b2)
+                out["p1"] = _sigmoid(_hidden_layer(x, w1, b1, slots) @ w2 + b2)
                 yield out
 
     schema = samples.select(F.lit(0).cast("int").alias("m"), *keep).schema.add("p1", "double")
     return samples.select(*keep, "features").mapInPandas(predict, schema)
+
+
+MODEL_SCHEMA = (
+    "weights ARRAY<DOUBLE>, n_features INT, hidden INT, slots INT, sizes MAP<STRING, INT>, "
+    "scales MAP<STRING, STRUCT<mean: DOUBLE, scale: DOUBLE>>"
+)
+
+
+def save_classifier(model: Perceptron, encoding: Encoding, path: str) -> None:
+    """Write a fitted model with the codes and scales that its inputs need to a new folder."""
+    row = (model.weights.tolist(), model.n_features, model.hidden, model.slots, encoding.sizes, encoding.scales)
+    encoding.codes.write.parquet(os.path.join(path, "codes"))
+    spark = encoding.codes.sparkSession
+    spark.createDataFrame([row], MODEL_SCHEMA).coalesce(1).write.parquet(os.path.join(path, "model"))
+
+
+def load_classifier(spark: SparkSession, path: str) -> tuple[Perceptron, Encoding]:
+    """The model and encoding that ``save_classifier`` wrote."""
+    row = spark.read.parquet(os.path.join(path, "model")).first()
+    codes = spark.read.parquet(os.path.join(path, "codes"))
+    scales = {name: (s["mean"], s["scale"]) for name, s in row["scales"].items()}
+    model = Perceptron(np.array(row["weights"]), row["n_features"], row["hidden"], row["slots"])
+    return model, Encoding(codes, row["sizes"], scales)

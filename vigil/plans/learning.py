@@ -14,7 +14,7 @@ from vigil.operators import model as mdl
 from vigil.operators import sequences as seq
 from vigil.plans import feature_table as ft
 from vigil.plans import jobs
-from vigil.session import materialize
+from vigil.session import fresh_path, materialize
 from vigil.sources.tables import ClinicalTables
 
 TRAIN_SHARE = 0.8
@@ -70,51 +70,81 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.fit_scales(deduplicated_rows(spark, data_dir))
 
 
-def samples_from_split_rows(rows: DataFrame) -> DataFrame:
-    """Model-ready samples of rows tagged with ``split``.
+def cut_samples(rows: DataFrame) -> DataFrame:
+    """Samples of rows tagged with ``split``, not encoded yet.
 
     Steps are filled and cut within each split, so a sample never mixes
-    rows of both sides.  Codes and scales are fitted on the training rows.
+    rows of both sides.
     """
+    keys = ["subject_id", "stay_id", "split"]
+    return seq.sequence_windows(seq.fill_missing_steps(rows, keys), keys, carry=STATIC_CARRY)
+
+
+def encoded_samples(samples: DataFrame, encoding: mdl.Encoding) -> DataFrame:
+    return mdl.assemble_features(samples, encoding).select(*SAMPLE_KEY, "split", "label", "features")
+
+
+def samples_from_split_rows(rows: DataFrame) -> tuple[DataFrame, mdl.Encoding]:
+    """Model-ready samples, with the codes and scales fitted on the training rows."""
     # Written once: the codes, the scales and the samples all read it.
     rows = materialize(rows, "split_rows")
-    keys = ["subject_id", "stay_id", "split"]
-    filled = seq.fill_missing_steps(rows, keys)
-    samples = seq.sequence_windows(filled, keys, carry=STATIC_CARRY)
-    train_rows = rows.where(F.col("split") == "train")
-    codes = seq.fit_category_codes(train_rows)
-    sizes = seq.category_sizes(codes)
-    scales = {r["feature"]: (r["mean"], r["scale"]) for r in seq.fit_scales(train_rows).collect()}
-    encoded = seq.apply_category_codes(samples, codes, sizes=sizes)
-    return mdl.assemble_features(encoded, sizes, scales).select(
-        "subject_id", "stay_id", "first_step", "split", "label", "features"
-    )
+    encoding = mdl.fit_encoding(rows.where(F.col("split") == "train"))
+    return encoded_samples(cut_samples(rows), encoding), encoding
 
 
-def _fit(train: DataFrame, rate: float, passes: int):
+def _fit(train: DataFrame, encoding: mdl.Encoding, passes: int):
     return mdl.fit_classifier(
-        train, HIDDEN, rate, passes, seed=MODEL_SEED, shards=REPLICAS, shard_key=SAMPLE_KEY
+        train, HIDDEN, LEARNING_RATE, passes, seed=MODEL_SEED, shards=REPLICAS, shard_key=SAMPLE_KEY,
+        slots=encoding.slots,
     )
 
 
-def _subject_split_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = deduplicated_rows(spark, data_dir, by_stay=True)
-    split = seq.exact_split(rows, ["subject_id"], TRAIN_SHARE, SPLIT_SEED)
-    return materialize(samples_from_split_rows(split), "model_samples")
+def _subject_split(rows: DataFrame) -> DataFrame:
+    return seq.exact_split(rows, ["subject_id"], TRAIN_SHARE, SPLIT_SEED)
+
+
+def _subject_split_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, mdl.Encoding]:
+    samples, encoding = samples_from_split_rows(_subject_split(deduplicated_rows(spark, data_dir, by_stay=True)))
+    return materialize(samples, "model_samples"), encoding
 
 
 def model_input_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-split samples: encoded statics, scaled sequences and label."""
-    rows = deduplicated_rows(spark, data_dir, by_stay=True)
-    split = seq.exact_split(rows, ["subject_id"], TRAIN_SHARE, SPLIT_SEED)
-    return samples_from_split_rows(split)
+    return samples_from_split_rows(_subject_split(deduplicated_rows(spark, data_dir, by_stay=True)))[0]
+
+
+def train_from_table(spark: SparkSession, table_path: str, model_path: str) -> DataFrame:
+    """Fit the classifier on a written feature table alone, save it, and score with the saved copy.
+
+    One row per sample: its split and label, ``p1`` of the fitted model and
+    ``p1_loaded`` of the model read back from ``model_path``.
+    """
+    rows = materialize(_subject_split(seq.dedup_keep_last(ft.read_feature_table(spark, table_path))), "split_rows")
+    samples = materialize(cut_samples(rows), "cut_samples")
+    encoding = mdl.fit_encoding(rows.where(F.col("split") == "train"))
+    encoded = materialize(encoded_samples(samples, encoding), "model_samples")
+    model = _fit(encoded.where(F.col("split") == "train"), encoding, FIT_PASSES)
+    mdl.save_classifier(model, encoding, model_path)
+    loaded, loaded_encoding = mdl.load_classifier(spark, model_path)
+    again = mdl.score(loaded, encoded_samples(samples, loaded_encoding), SAMPLE_KEY + ["split"])
+    scored = mdl.score(model, encoded, SAMPLE_KEY + ["split", "label"])
+    return scored.join(again.withColumnRenamed("p1", "p1_loaded"), SAMPLE_KEY + ["split"]).select(
+        "subject_id", "stay_id", "split", "label", "p1", "p1_loaded"
+    )
+
+
+def saved_arrest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay scored by a model trained from the written feature table and by its reloaded copy."""
+    table = fresh_path(spark, "feature_table")
+    ft.run_feature_job(spark, data_dir, table, by_stay=True)
+    return train_from_table(spark, table, fresh_path(spark, "arrest_model"))
 
 
 def fit_arrest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation samples scored by a classifier fitted on the training subjects."""
-    samples = _subject_split_samples(spark, data_dir)
+    samples, encoding = _subject_split_samples(spark, data_dir)
     train = samples.where(F.col("split") == "train")
-    model = _fit(train, LEARNING_RATE, FIT_PASSES)
+    model = _fit(train, encoding, FIT_PASSES)
     val = samples.where(F.col("split") == "val")
     return mdl.score(model, val, ["subject_id", "stay_id", "label"])
 
@@ -125,11 +155,12 @@ def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     All candidates train in the same passes and are scored in one pass, so
     the samples are read once per pass whatever the number of candidates.
     """
-    samples = _subject_split_samples(spark, data_dir)
+    samples, encoding = _subject_split_samples(spark, data_dir)
     train = samples.where(F.col("split") == "train")
     val = samples.where(F.col("split") == "val")
     models = mdl.fit_classifiers(
-        train, list(CANDIDATE_RATES), HIDDEN, FIT_PASSES, seed=MODEL_SEED, shards=REPLICAS, shard_key=SAMPLE_KEY
+        train, list(CANDIDATE_RATES), HIDDEN, FIT_PASSES, seed=MODEL_SEED, shards=REPLICAS, shard_key=SAMPLE_KEY,
+        slots=encoding.slots,
     )
     scored = mdl.score_many(models, val, ["label"])
     losses = {
@@ -146,7 +177,8 @@ def arrest_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: rows split 80/20, two passes, validation and prior loss."""
     rows = deduplicated_rows(spark, data_dir)
     split = seq.exact_split(rows, seq.ROW_KEY, TRAIN_SHARE, SPLIT_SEED)
-    samples = materialize(samples_from_split_rows(split), "training_samples")
+    samples, encoding = samples_from_split_rows(split)
+    samples = materialize(samples, "training_samples")
     train = samples.where(F.col("split") == "train")
     val = samples.where(F.col("split") == "val")
     counts = {r["split"]: r["n"] for r in samples.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -155,7 +187,7 @@ def arrest_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     if n_train == 0 or n_val == 0:
         val_loss = prior_loss = None
     else:
-        model = _fit(train, LEARNING_RATE, TRAINING_PASSES)
+        model = _fit(train, encoding, TRAINING_PASSES)
         val_loss = mdl.validation_loss(mdl.score(model, val, ["label"])).first()["val_loss"]
         prior_loss = mdl.validation_loss(val.select("label", F.lit(prior).alias("p1"))).first()["val_loss"]
     return spark.createDataFrame(
