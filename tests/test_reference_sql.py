@@ -27,6 +27,7 @@ CASES = {
     jobs.reading_bins: sql.READING_BINS_SQL,
     jobs.cohort_summary: sql.COHORT_SUMMARY_SQL,
     jobs.signal_plausibility: sql.SIGNAL_PLAUSIBILITY_SQL,
+    jobs.early_warning_table: sql.EARLY_WARNING_SQL,
     jobs.cohort_flow: sql.COHORT_FLOW_SQL,
     jobs.signal_discrimination: sql.SIGNAL_DISCRIMINATION_SQL,
     jobs.time_spine: sql.TIME_SPINE_SQL,

@@ -57,8 +57,3 @@ def bins_back(event: Column | str, anchor: Column | str, bin_hours: int = 1) ->
     1.  The floor (not truncation) keeps events after the anchor negative.
     """
     return F.floor(seconds_between(event, anchor) / F.lit(3600 * bin_hours)).cast("int")
-
-
-def parse_timestamp(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]") -> Column:
-    """Parse text to a zone-less timestamp; malformed text raises under ANSI."""
-    return F.to_timestamp_ntz(_col(c), F.lit(fmt))

@@ -61,6 +61,17 @@ def signal_events(charts: DataFrame, signals: dict[str, int]) -> DataFrame:
     )
 
 
+def join_in_parts(events: DataFrame, stays: DataFrame) -> DataFrame:
+    """Readings joined with the rows of their stay, a long stay's in several tasks.
+
+    Readings are dealt to parts by their hash, and each row of ``stays`` is repeated for every part.
+    """
+    part = F.pmod(F.xxhash64("charttime", "itemid", "valuenum"), F.lit(STAY_PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(STAY_PARTS - 1)))
+    keys = ["subject_id", "stay_id", "_part"]
+    return events.withColumn("_part", part).join(stays.withColumn("_part", parts), keys).drop("_part")
+
+
 def lookback_readings(
     charts: DataFrame,
     cohort: DataFrame,
@@ -70,20 +81,15 @@ def lookback_readings(
     """Readings of the same stay in ``[anchor - lookback, anchor]``, per anchor.
 
     The join is an equi-join on (subject, stay, part) plus a range filter.
-    Readings are dealt to parts by their hash and each anchor is repeated for
-    every part, so a shuffle join spreads a stay over several tasks, and an
-    aggregate by stay combines within them before its own shuffle.  A
+    A shuffle join spreads a stay over several tasks, and an aggregate by
+    stay combines within them before its own shuffle.  A
     reading inside two anchors' windows is returned once per anchor.
     """
-    part = F.pmod(F.xxhash64("charttime", "itemid", "valuenum"), F.lit(STAY_PARTS))
-    events = signal_events(charts, signals).withColumn("_part", part.cast("int"))
-    anchors = cohort.withColumn("_start", shift_hours("referencetime", lookback_hours)).withColumn(
-        "_part", F.explode(F.sequence(F.lit(0), F.lit(STAY_PARTS - 1)))
-    )
-    joined = events.join(anchors, ["subject_id", "stay_id", "_part"]).where(
+    anchors = cohort.withColumn("_start", shift_hours("referencetime", lookback_hours))
+    joined = join_in_parts(signal_events(charts, signals), anchors).where(
         (F.col("charttime") >= F.col("_start")) & (F.col("charttime") <= F.col("referencetime"))
     )
-    return joined.drop("_start", "_part").withColumn("signal", signal_name_column(signals))
+    return joined.drop("_start").withColumn("signal", signal_name_column(signals))
 
 
 def signal_readings(

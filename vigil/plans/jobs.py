@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import binning, cohort, panel, signals, static
+from vigil.operators import binning, cohort, early_warning, panel, signals, static
 from vigil.plans import feature_table as ft
 from vigil.session import fresh_path, materialize
 from vigil.sources.schemas import schema_of
@@ -239,6 +239,12 @@ def arm_signal_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.arm_signal_means(panel.aligned_signal_panel(t.chartevents, _cohort(t), STUDY), STUDY)
 
 
+def early_warning_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every completed hour of every long stay, with the time left to the next trigger."""
+    t = _tables(spark, data_dir)
+    return early_warning.early_warning_table(t.chartevents, t.procedureevents, t.icustays, STUDY)
+
+
 # Static attributes -----------------------------------------------------
 
 

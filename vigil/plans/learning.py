@@ -174,22 +174,28 @@ def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrest_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training job: rows split 80/20, two passes, validation and prior loss."""
+    """The training job: rows split 80/20, two passes, losses and the mean prediction per arm.
+
+    With few stays the row split may leave no validation sample; both losses are null then.
+    """
     rows = deduplicated_rows(spark, data_dir)
-    split = seq.exact_split(rows, seq.ROW_KEY, TRAIN_SHARE, SPLIT_SEED)
-    samples, encoding = samples_from_split_rows(split)
+    samples, encoding = samples_from_split_rows(seq.exact_split(rows, seq.ROW_KEY, TRAIN_SHARE, SPLIT_SEED))
     samples = materialize(samples, "training_samples")
     train = samples.where(F.col("split") == "train")
-    val = samples.where(F.col("split") == "val")
     counts = {r["split"]: r["n"] for r in samples.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_train, n_val = counts.get("train", 0), counts.get("val", 0)
-    prior = train.agg(F.avg(F.col("label").cast("double"))).first()[0]
-    if n_train == 0 or n_val == 0:
-        val_loss = prior_loss = None
-    else:
+    results = (None,) * 4
+    if counts.get("train"):
+        prior = train.agg(F.avg(F.col("label").cast("double"))).first()[0]
         model = _fit(train, encoding, TRAINING_PASSES)
-        val_loss = mdl.validation_loss(mdl.score(model, val, ["label"])).first()["val_loss"]
-        prior_loss = mdl.validation_loss(val.select("label", F.lit(prior).alias("p1"))).first()["val_loss"]
+        scored = mdl.score(model, samples, ["split", "label"]).withColumn("prior", F.lit(prior))
+        in_val, p1 = F.col("split") == "val", F.col("p1")
+        results = tuple(scored.agg(
+            F.avg(F.when(in_val, mdl.cross_entropy())),
+            F.avg(F.when(in_val, mdl.cross_entropy("label", "prior"))),
+            F.avg(F.when(~in_val & (F.col("label") == 1), p1)),
+            F.avg(F.when(~in_val & (F.col("label") == 0), p1)),
+        ).first())
     return spark.createDataFrame(
-        [(n_train, n_val, val_loss, prior_loss)], "n_train BIGINT, n_val BIGINT, val_loss DOUBLE, prior_loss DOUBLE"
+        [(counts.get("train", 0), counts.get("val", 0), *results)],
+        "n_train BIGINT, n_val BIGINT, val_loss DOUBLE, prior_loss DOUBLE, p1_cases DOUBLE, p1_controls DOUBLE",
     )

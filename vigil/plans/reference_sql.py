@@ -208,6 +208,23 @@ SELECT l.signal, count(i.stay_id) AS n_readings,
        count(DISTINCT i.stay_id) FILTER (i.v <= 0 OR i.v > l.most) AS n_stays
 FROM limits l LEFT JOIN inside i ON i.signal = l.signal GROUP BY l.signal"""
 
+EARLY_WARNING_SQL = "WITH" + COHORT_CTES + f""",
+hours AS (
+  SELECT subject_id, stay_id, intime, unnest(range(CAST(floor(epoch_us(outtime - intime) / 3600e6) AS BIGINT))) AS h
+  FROM icustays WHERE los >= 1.0 AND outtime IS NOT NULL),
+grid AS (SELECT subject_id, stay_id, CAST(h AS INTEGER) AS hour, intime + to_hours(CAST(h + 1 AS INTEGER)) AS hour_end FROM hours),
+means AS (
+  SELECT g.subject_id, g.stay_id, g.hour, g.hour_end,
+    {", ".join(f'avg(e.valuenum) FILTER (e.itemid = {i} AND NOT isnan(e.valuenum)) AS "{n}"' for n, i in VITAL_SIGNS.items())}
+  FROM grid g LEFT JOIN chartevents e ON e.subject_id = g.subject_id AND e.stay_id = g.stay_id
+    AND e.charttime > g.hour_end - INTERVAL 1 HOUR AND e.charttime <= g.hour_end
+  GROUP BY ALL)
+SELECT subject_id, stay_id, hour, hour_end,
+  {", ".join(f'last_value("{n}" IGNORE NULLS) OVER (PARTITION BY stay_id ORDER BY hour) AS "{n}"' for n in VITAL_SIGNS)},
+  epoch_us((SELECT min(m.starttime) FROM matches m WHERE m.stay_id = means.stay_id AND m.starttime > means.hour_end)
+    - hour_end) / 3600e6 AS hours_to_trigger
+FROM means"""
+
 COHORT_FLOW_SQL = "WITH" + COHORT_CTES + """,
 stay_rows AS (
   SELECT 'stay' AS unit, subject_id, CASE WHEN los IS NULL THEN 'length_unknown' WHEN los < 1.0 THEN 'short'
