@@ -78,7 +78,23 @@ def test_quality_statistics_and_host_lines(documents, texts, empty):
 def test_quality_rejects_documents_made_of_shared_lines(spark):
     line = "this very line of eleven words stands on all of the pages"
     rows = [(i, f"{line}\n{line} too\nnumber {i}", "h", 0) for i in range(20)]
-    assert not any(r.quality.kept for r in quality_rules(spark.createDataFrame(rows, SCHEMA)).collect() if r.quality.n_removed)
+    found = [r.quality for r in quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert all(q.n_removed > 0 and not q.kept for q in found)
+
+
+def test_quality_removes_long_notices_but_no_copied_article(spark):
+    pick = random.Random(8)
+    some = lambda n: " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(n))
+    notice, article = some(90), [some(40) for _ in range(6)]
+    rows = [(i, f"{notice}\n{some(30)}\n{some(25)}", "h", 0) for i in range(30)]
+    rows += [(100 + i, f"{notice}\n{rows[0][1][-100:]}", "h", 0) for i in range(2000)]
+    for i in range(40):
+        lines = [line.split() for line in article]
+        lines[i % 6][pick.randrange(40)] = some(1)
+        rows.append((5000 + i, "\n".join(map(" ".join, lines)), "h", 0))
+    found = {r.doc_id: r.quality for r in quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i].n_removed == 90 for i in range(30))
+    assert all(found[i].n_removed == 0 and found[i].kept for i in range(5000, 5040))
 
 
 def test_difference_cover_has_every_difference():

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.session import materialize
+
 SPACE = r"[\x20\x09-\x0D]+"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 REPEAT_WINDOW = 8
+#: Fewest words by which two long lines are taken for copies of each other.
+PIECE = 8
 
 
 def words(text: Column) -> Column:
@@ -69,30 +73,53 @@ def text_statistics(text: Column) -> Column:
     ))
 
 
+def line_pieces(word_list: Column) -> Column:
+    """Hashes by which a line and its slightly edited copies meet: four stretches of words, or a short line as a whole."""
+    n = F.size(word_list)
+    width = F.greatest(F.lit(PIECE), F.pow(F.lit(2), F.floor(F.log2(n / 4)))).cast("int")
+    starts = F.array(F.lit(1), width + 1, n - 2 * width + 1, n - width + 1)
+    parts = F.transform(starts, lambda at: F.xxhash64(F.slice(word_list, at, width)))
+    return F.when(n < 2 * PIECE, F.array(F.xxhash64(word_list))).otherwise(F.array_distinct(parts))
+
+
 def frequent_lines(documents: DataFrame, *, min_documents: int, min_share: float) -> DataFrame:
     """Lines of each copy key that recur across a host: key, lines (struct of at and n_words).
 
-    ``documents`` has key, host and text.  Documents with the same longest line are
-    versions of one text and count once, so a much-copied article is not boilerplate.
+    ``documents`` has key, host and text.  Versions of one text count once, so a
+    much-copied article is not boilerplate.  A version is known by the longest line that
+    is the text's own: neither it nor an edited copy is in ``min_documents`` texts.  Texts
+    without such a line are known by the most frequent piece of their longest lines.
     """
-    longest = F.array_max(F.transform(F.split("text", "\n"), lambda x: F.struct(F.length(x), F.xxhash64(x))))
-    version = documents.select("key", "host", "text", longest["col2"].alias("version"))
-    lines = version.select("key", "host", "version", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.where(F.trim("line") != "")
-    lines = lines.select(
-        "key", "host", "version", "at",
-        F.xxhash64(F.lower(F.trim("line"))).alias("line"),
-        F.size(words(F.col("line"))).alias("n_words"),
+    texts = documents.select("key", F.xxhash64("host").alias("host"), F.split(F.lower("text"), "\n").alias("all"))
+    lines = texts.select("key", "host", F.posexplode("all").alias("at", "line")).where(F.trim("line") != "")
+    lines = lines.select("key", "at", F.xxhash64("host", F.trim("line")).alias("line"), "host", words(F.col("line")).alias("words"))
+    pieces = lines.select("key", "host", "at", "line", F.size("words").alias("n_words"), F.explode(line_pieces(F.col("words"))).alias("piece"))
+    pieces = pieces.withColumn("piece", F.xxhash64("host", "piece")).drop("host")
+    # Written first, so that its size is known and the pieces need no shuffle to meet it while it is small.
+    common = materialize(
+        pieces.select("piece", F.xxhash64("key").alias("text")).distinct()
+        .groupBy("piece").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= min_documents), "common_pieces")
+    size = F.floor(F.log2(F.greatest("n_words", F.lit(1))))
+    shared = pieces.join(common, "piece").groupBy("key").agg(
+        F.collect_set(F.struct("at", "n_words", "line")).alias("shared"),
+        F.max(F.struct(size.alias("size"), "texts", "piece"))["piece"].alias("piece"),
     )
-    holders = lines.select("host", "line", "version").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders"))
-    sizes = documents.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    common = (
-        holders.where(F.col("holders") >= min_documents)
+    measured = F.transform("all", lambda x: F.struct(F.length(F.trim(x)).alias("length"), F.xxhash64(F.trim(x)).alias("line")))
+    known = texts.select("key", "host", measured.alias("all")).join(shared, "key", "left")
+    others = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), F.coalesce(F.transform("shared", lambda x: x["at"]), F.array().cast("array<int>")))
+    own = F.array_max(let(F.col("all"), lambda x: F.transform(others, lambda i: F.get(x, i))))
+    version = F.when(own["length"] > 0, own["line"]).otherwise(F.col("piece"))
+    known = known.select("key", "host", "shared", version.alias("version"))
+    sizes = known.groupBy("host").agg(F.count_distinct("version").alias("versions"))
+    held = known.select("key", "host", "version", F.inline("shared"))
+    frequent = (
+        held.select("host", "line", "version").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders"))
+        .where(F.col("holders") >= min_documents)
         .join(sizes, "host")
-        .where(F.col("holders") >= min_share * F.col("documents"))
-        .select("host", "line")
+        .where(F.col("holders") >= min_share * F.col("versions"))
+        .select("line")
     )
-    return lines.join(common, ["host", "line"]).groupBy("key").agg(F.collect_set(F.struct("at", "n_words")).alias("lines"))
+    return held.join(frequent, "line").groupBy("key").agg(F.collect_set(F.struct("at", "n_words")).alias("lines"))
 
 
 def quality_rules(documents: DataFrame, *, host_col: str = "source", text_col: str = "text", result_col: str = "quality",
@@ -103,7 +130,8 @@ def quality_rules(documents: DataFrame, *, host_col: str = "source", text_col: s
     - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``: see ``text_statistics``.
     - ``base_failed``: under ``min_words`` words, or over ``max_repeat_percent`` of them in repeated windows.
     - ``n_removed``: words in lines that at least ``min_documents`` documents and ``min_share`` of
-      the documents of the same host hold, whatever their case.
+      the documents of the same host hold, whatever their case.  Copies and near copies of
+      a document count as one.
     - ``clean_text``: the text without those lines.
     - ``kept``: false if ``base_failed``, if removal takes more than ``max_removed_share`` of the
       words, or if it takes more than half and leaves under ``min_words``.
