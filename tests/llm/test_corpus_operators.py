@@ -225,6 +225,16 @@ def test_page_text(spark):
         assert sorted(r.text for r in main_text(pages, max_shared=most).collect()) == sorted(["", "", *(f"page {i} own" for i in range(30))])
 
 
+def test_page_text_keeps_articles_in_layout_wrappers():
+    card = '<div class="sidebar"><article>Teaser</article></div>'
+    comment = '<ol class="comments"><li><article>Nice</article></ol>'
+    for wrapper in ('div class="layout has-sidebar"', 'div id="no-sidebar"', 'form class="with-header"'):
+        for tag in ("article", "main"):
+            page = f"<body><{wrapper}>{card}<p>Before</p><{tag}><p>Story</p>{comment}</{tag}>{comment}</{wrapper.split()[0]}></body>"
+            assert read_page(page, "h")[0] == "Story"
+    assert read_page(f"<article>Story</article>{card}{comment}", "h")[0] == "Story"
+
+
 def test_licenses_are_stated_or_inherited(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/y.py", "# licensed under the apache license, version 2.0\ncode"),

@@ -31,6 +31,8 @@ ASIDE_NAME = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
     r"menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
 MAIN = {"article", "main"}
+#: Rank of text outside any article or main element, after all text inside.
+OUTSIDE = 1 << 30
 
 
 def read_page(page: str | None, host: str, template: Container[int] = ()) -> tuple[str, set[int]]:
@@ -38,27 +40,30 @@ def read_page(page: str | None, host: str, template: Container[int] = ()) -> tup
 
     Prose inside an article is the page's own, however often it was copied; there only
     elements made up of links can be template.
+
+    An article or main element is text even in an element named like a sidebar or menu, as
+    layouts are.  Of several articles, those inside the fewest such elements are the page's.
     """
     seed, blocks, words, hashes = xxhash.xxh32_intdigest(host), [], [], set()
-    # Open elements: tag, where it starts, blocks before it, characters and link characters before it.
-    stack: list[tuple[str, int, int, int, int]] = []
-    main = hidden = links = length = linked = at = 0
+    # Open elements: tag, where it starts, and blocks, characters, link characters, hidden and asides before it.
+    stack: list[tuple[str, int, int, int, int, bool, int]] = []
+    main = links = length = linked = at = asides = 0
+    hidden = False
     page = page or ""
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            blocks.append((main > 0, text))
+            blocks.append((asides if main else OUTSIDE, text))
 
     def close(end: int) -> None:
-        nonlocal main, hidden, links
-        tag, start, before, chars, link_chars = stack.pop()
+        nonlocal main, hidden, links, asides
+        shown = not hidden
+        tag, start, before, chars, link_chars, hidden, asides = stack.pop()
         main -= tag in MAIN
         links -= tag == "a"
-        if hidden > len(stack):
-            hidden = 0
-        elif not hidden and tag not in INLINE and tag not in MAIN and tag not in ("body", "html") and (
+        if shown and tag not in INLINE and tag not in MAIN and tag not in ("body", "html") and (
                 not main or 2 * (linked - link_chars) > length - chars):
             key = xxhash.xxh64_intdigest(page[start:end], seed) - (1 << 63)
             hashes.add(key)
@@ -85,18 +90,20 @@ def read_page(page: str | None, host: str, template: Container[int] = ()) -> tup
         elif tag not in EMPTY and not mark[4].endswith("/"):
             if tag in ("p", "li") and stack and stack[-1][0] == tag:
                 close(mark.start())
-            stack.append((tag, mark.start(), len(blocks), length, linked))
+            stack.append((tag, mark.start(), len(blocks), length, linked, hidden, asides))
             main += tag in MAIN
             links += tag == "a"
-            if not hidden and (tag in ASIDE or tag not in MAIN and tag != "body" and tag != "html" and ASIDE_NAME.search(mark[4])):
-                hidden = len(stack)
+            if tag in MAIN:
+                hidden, asides = False, 0 if tag == "main" else asides
+            elif tag in ASIDE or tag != "body" and tag != "html" and ASIDE_NAME.search(mark[4]):
+                hidden, asides = True, asides + 1
     if not hidden:
         words.append(page[at:])
     end_block()
     while stack:
         close(len(page))
-    inside = any(x for x, _ in blocks)
-    return "\n".join(text for x, text in blocks if x or not inside), hashes
+    nearest = min((x for x, _ in blocks), default=OUTSIDE)
+    return "\n".join(text for x, text in blocks if x == nearest), hashes
 
 
 def _hashes(pages: pa.Array, hosts: pa.Array) -> pa.Array:
