@@ -74,18 +74,34 @@ class Words:
         return starts, span_hashes(self.hashes, starts, starts + size)
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Maximal runs of characters other than space and \\t to \\r; a null text has none."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of consecutive texts, and where each text begins; a null text has none."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACES[data]
-    cut = np.zeros(len(data) + 1, bool)
+    return data, offsets - offsets[0]
+
+
+def runs(chosen: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the maximal runs of chosen bytes; none crosses from one text to the next."""
+    inside = np.zeros(len(chosen) + 2, bool)
+    inside[1:-1] = chosen
+    cut = np.zeros(len(chosen) + 1, bool)
     cut[offsets] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+    return np.flatnonzero(inside[1:] & (~inside[:-1] | cut)), np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+
+
+def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans of UTF-8 bytes as a string column."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    picked = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(picked))
+
+
+def words_of(texts: pa.Array, lower: bool = False) -> Words:
+    """Maximal runs of characters other than space and \t to \r; a null text has none."""
+    data, offsets = text_bytes(texts)
+    starts, ends = runs(~SPACES[data], offsets)
     hashes = span_hashes(BYTE_VALUES[LOWER[data] if lower else data], starts, ends)
     return Words(hashes, np.searchsorted(starts, offsets))
 

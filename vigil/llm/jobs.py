@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.chat import speaker_views
+from vigil.llm.collocations import collocations
 from vigil.llm.contamination import benchmark_hits
+from vigil.llm.mixing import mix_sources
 from vigil.llm.packing import pack
 from vigil.llm.language_model import score_texts
 from vigil.llm.near_duplicates import near_duplicate_groups
@@ -99,3 +101,17 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    documents = read(spark, data_dir, "documents")
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weights = documents.select("source").distinct().withColumn("weight", F.get(F.array(*map(F.lit, (5, 2, 1))), turn % 3))
+    taken = F.aggregate("places", F.lit(0).cast("long"), lambda n, place: n + place["n_words"])
+    return mix_sources(documents, weights).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read(spark, data_dir, "documents"))
