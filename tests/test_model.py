@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from vigil.operators import model
@@ -20,6 +21,12 @@ def _samples(spark, n=400, d=12, seed=3):
     return spark.createDataFrame(rows, "subject_id BIGINT, stay_id BIGINT, first_step INT, features ARRAY<DOUBLE>, label INT")
 
 
+def _one_pass(weights, x, y, *settings):
+    copy = model.Adam(weights, *settings)
+    copy.learn(x, y)
+    return copy.weights
+
+
 def test_fit_beats_prior_and_scores_are_probabilities(spark):
     data = _samples(spark)
     train, val = data.where("subject_id % 5 != 0"), data.where("subject_id % 5 = 0")
@@ -33,6 +40,34 @@ def test_fit_beats_prior_and_scores_are_probabilities(spark):
     assert loss < prior
 
 
+def test_shards_follow_the_samples_and_merge_in_a_tree(spark, monkeypatch):
+    data = _samples(spark, n=900)
+    key = ["subject_id", "stay_id", "first_step"]
+    shards = model.write_shards(data, key, 4, 20)
+    assert shards.select("shard").distinct().count() == 45 and shards.count() == 900
+    whole = model.fit_classifiers(data, [0.03], 8, 2, shard_key=key, shard_rows=20)[0].weights
+    # Neither more tasks with a deeper tree nor smaller Arrow batches change the result.
+    monkeypatch.setattr(model, "FAN_IN", 3)
+    for name, value in (("spark.sql.files.openCostInBytes", "1g"), ("spark.sql.execution.arrow.maxRecordsPerBatch", "7")):
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            again = model.fit_classifiers(data, [0.03], 8, 2, shard_key=key, shard_rows=20)[0].weights
+        finally:
+            spark.conf.set(name, before)
+        assert np.allclose(whole, again)
+
+
+def test_chunks_do_not_depend_on_batches(monkeypatch):
+    monkeypatch.setattr(model, "CHUNK_ROWS", 5)
+    rows = [(shard, [float(i)], float(i)) for i, shard in enumerate([0] * 12 + [2] * 5 + [3])]
+    for size in (1, 4, 7, 18):
+        batches = [pa.RecordBatch.from_pylist([dict(zip(("shard", "features", "label"), r)) for r in rows[at : at + size]]) for at in range(0, 18, size)]
+        found = [(shard, x[:, 0].tolist(), y.tolist()) for shard, x, y in model._chunks(iter(batches))]
+        assert [(s, len(x)) for s, x, _ in found] == [(0, 5), (0, 5), (0, 2), (2, 5), (3, 1)]
+        assert all(x == y for _, x, y in found) and sum((y for *_, y in found), []) == [r[2] for r in rows]
+
+
 def test_initial_model_predicts_the_prior(spark):
     w = model.initial_weights(5, 4, 0.2, 1)
     fitted = model.Perceptron(w, 5, 4)
@@ -48,12 +83,12 @@ def test_fit_does_not_depend_on_input_partitioning(spark):
     assert np.allclose(a, b)
 
 
-def test_adam_pass_lowers_training_loss():
+def test_adam_lowers_training_loss():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(256, 6))
     y = (x[:, 1] > 0).astype(float)
     w0 = model.initial_weights(6, 8, y.mean(), 0)
-    w1 = model.adam_pass(w0, x, y, 6, 8, 0.03, 32, np.random.default_rng(1))
+    w1 = _one_pass(w0, x, y, 6, 8, 0.03, 32, np.random.default_rng(1))
 
     def loss(w):
         w1_, b1, w2, b2 = model._unpack(w, 6, 8)
@@ -85,8 +120,8 @@ def test_category_inputs_train_like_indicator_columns():
     np.put_along_axis(indicators, codes, 1.0, axis=1)
     d = slots + 5
     start = model.initial_weights(d, 8, y.mean(), 0)
-    short = model.adam_pass(start, np.hstack([codes, numbers]), y, d, 8, 0.03, 32, np.random.default_rng(1), slots)
-    wide = model.adam_pass(start, np.hstack([indicators, numbers]), y, d, 8, 0.03, 32, np.random.default_rng(1))
+    short = _one_pass(start, np.hstack([codes, numbers]), y, d, 8, 0.03, 32, np.random.default_rng(1), slots)
+    wide = _one_pass(start, np.hstack([indicators, numbers]), y, d, 8, 0.03, 32, np.random.default_rng(1))
     assert np.allclose(short, wide)
 
 

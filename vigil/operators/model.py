@@ -6,14 +6,14 @@ selects its column of weights, so samples stay short however many values a
 category has.  The model
 has one tanh hidden layer and a logistic output, fitted by cross-entropy.
 
-Training is data-parallel: each pass is one Spark job in which every
-partition runs mini-batch Adam over its own rows, starting from the current
-weights, and the partitions' weights are then averaged (weighted by their
-row counts) through a Spark aggregate keyed by weight index.  A pass
-therefore makes many gradient steps, as mini-batch training does, while no
-task ever holds more than its own partition.  The output layer starts at
-the training prior: before any step the model predicts the share of label 1
-for every sample.
+Training is data-parallel.  The samples are dealt to shards of bounded size, so
+their number follows the data, and written once.  Each pass is one Spark job
+that reads them: every shard runs mini-batch Adam over its own samples from the
+current weights, each task adds up the results of its shards, and a tree of
+partial sums averages them, weighted by samples.  A pass therefore makes many
+gradient steps, as mini-batch training does, while no task holds more than a
+chunk of samples.  The output layer starts at the training prior: before any
+step the model predicts the share of label 1 for every sample.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from vigil.operators.sequences import (
     fit_category_codes,
     fit_scales,
 )
+from vigil.session import materialize
 
 # Task functions of this module are shipped by value, so executors run the
 # training and scoring steps without having the package installed.
@@ -166,41 +168,107 @@ def initial_weights(d: int, hidden: int, prior: float, seed: int) -> np.ndarray:
     ])
 
 
-def adam_pass(
-    w: np.ndarray, x: np.ndarray, y: np.ndarray, d: int, hidden: int,
-    learning_rate: float, batch_size: int, rng: np.random.Generator, slots: int = 0,
-) -> np.ndarray:
-    """One pass of mini-batch Adam over ``(x, y)`` starting from ``w``."""
-    w = w.copy()
-    m = np.zeros_like(w)
-    v = np.zeros_like(w)
-    beta1, beta2, eps = 0.9, 0.999, 1e-8
-    order = rng.permutation(len(y))
-    step = 0
-    for start in range(0, len(y), batch_size):
-        idx = order[start : start + batch_size]
-        xb, yb = x[idx], y[idx]
-        w1, b1, w2, b2 = _unpack(w, d, hidden)
-        h = _hidden_layer(xb, w1, b1, slots)
-        p = _sigmoid(h @ w2 + b2)
-        g = (p - yb) / len(idx)
+class Adam:
+    """Mini-batch Adam on one copy of the weights; its running means last until the copy is given up."""
+
+    def __init__(self, weights: np.ndarray, d: int, hidden: int, learning_rate: float, batch_size: int, rng: np.random.Generator, slots: int = 0):
+        self.weights = weights.copy()
+        self.d, self.hidden, self.slots = d, hidden, slots
+        self.learning_rate, self.batch_size, self.rng = learning_rate, batch_size, rng
+        self.mean, self.square, self.step = np.zeros_like(weights), np.zeros_like(weights), 0
+
+    def learn(self, x: np.ndarray, y: np.ndarray) -> None:
+        """Go through the samples once, in random order."""
+        order = self.rng.permutation(len(y))
+        for start in range(0, len(y), self.batch_size):
+            chosen = order[start : start + self.batch_size]
+            self._update(self._gradient(x[chosen], y[chosen]))
+
+    def _gradient(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        w1, b1, w2, b2 = _unpack(self.weights, self.d, self.hidden)
+        h = _hidden_layer(x, w1, b1, self.slots)
+        g = (_sigmoid(h @ w2 + b2) - y) / len(y)
         dh = np.outer(g, w2) * (1.0 - h * h)
-        grad = np.concatenate([_input_gradient(xb, dh, d, slots).ravel(), dh.sum(axis=0), h.T @ g, np.array([g.sum()])])
-        step += 1
-        m = beta1 * m + (1 - beta1) * grad
-        v = beta2 * v + (1 - beta2) * grad * grad
-        m_hat = m / (1 - beta1**step)
-        v_hat = v / (1 - beta2**step)
-        w -= learning_rate * m_hat / (np.sqrt(v_hat) + eps)
-    return w
+        return np.concatenate([_input_gradient(x, dh, self.d, self.slots).ravel(), dh.sum(axis=0), h.T @ g, np.array([g.sum()])])
+
+    def _update(self, gradient: np.ndarray) -> None:
+        beta1, beta2, eps = 0.9, 0.999, 1e-8
+        self.step += 1
+        self.mean = beta1 * self.mean + (1 - beta1) * gradient
+        self.square = beta2 * self.square + (1 - beta2) * gradient * gradient
+        mean, square = self.mean / (1 - beta1**self.step), self.square / (1 - beta2**self.step)
+        self.weights -= self.learning_rate * mean / (np.sqrt(square) + eps)
+
+
+def _matrix(features: pd.Series | pa.Array) -> np.ndarray:
+    """Equally long feature arrays as rows of a matrix."""
+    if isinstance(features, pd.Series):
+        return np.stack([np.asarray(f, dtype=np.float64) for f in features])
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+
+
+#: Samples that a task holds as arrays at once, and the most that a shard is planned for.
+CHUNK_ROWS, SHARD_ROWS = 4096, 1 << 16
+#: Partial sums of weights that one task or the driver adds up.
+FAN_IN = 32
+
+
+def write_shards(train: DataFrame, key: list[str], least: int, shard_rows: int) -> DataFrame:
+    """Samples dealt to shards by the hash of their key, written once: shard, features, label.
+
+    There are at least ``least`` shards, and more as the samples grow, of about ``shard_rows`` each.
+    """
+    shards = max(least, -(-train.count() // shard_rows))
+    shard = F.pmod(F.xxhash64(*key), F.lit(shards)).cast("int")
+    data = train.select(shard.alias("shard"), *key, "features", F.col("label").cast("double").alias("label"))
+    # Rows arrive in shuffle order; a fixed order makes the seeded mini-batches repeatable.
+    dealt = data.repartitionById(shards, "shard").sortWithinPartitions("shard", *key)
+    return materialize(dealt.select("shard", "features", "label"), "training_shards")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Shard, features and labels of up to ``CHUNK_ROWS`` samples; only the last chunk of a shard is smaller."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        rest = table if rest is None else pa.concat_tables([rest, table])
+        while len(rest) > CHUNK_ROWS or len(rest) and rest["shard"][0] != rest["shard"][-1]:
+            own = int((rest["shard"].to_numpy() == rest["shard"][0].as_py()).argmin()) or len(rest)
+            yield _arrays(rest.slice(0, min(own, CHUNK_ROWS)))
+            rest = rest.slice(min(own, CHUNK_ROWS))
+    if rest is not None and len(rest):
+        yield _arrays(rest)
+
+
+def _arrays(rows: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
+    return rows["shard"][0].as_py(), _matrix(rows["features"].combine_chunks()), rows["label"].to_numpy()
+
+
+def _sums(node: int, n: int, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([node]), pa.array([n]), pa.array([sums.tobytes()])], ["node", "n", "sums"])
+
+
+PARTIAL_SUMS = "node long, n long, sums binary"
+
+
+def _added(parts: pa.Table) -> tuple[int, np.ndarray]:
+    total = np.zeros(len(parts["sums"][0].as_py()) // 8)
+    for part in parts["sums"]:
+        total += np.frombuffer(part.as_py())
+    return sum(parts["n"].to_pylist()), total
 
 
-def _matrix(frame: pd.DataFrame) -> np.ndarray:
-    return np.stack([np.asarray(f, dtype=np.float64) for f in frame["features"]])
+def tree_mean(partial: DataFrame, tasks: int) -> np.ndarray:
+    """Mean of vectors given as partial sums (node, n, sums); ``FAN_IN`` of them at a time are added in one task."""
 
+    def add(parts: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_sums(parts["node"][0].as_py() // FAN_IN, *_added(parts))])
 
-#: Samples that a task holds as arrays at once.
-CHUNK_ROWS = 4096
+    while tasks > FAN_IN:
+        partial = partial.groupBy(F.floor(F.col("node") / FAN_IN)).applyInArrow(add, PARTIAL_SUMS)
+        tasks = -(-tasks // FAN_IN)
+    n, total = _added(partial.toArrow().sort_by("node"))
+    return total / n
 
 
 def fit_classifiers(
@@ -210,19 +278,19 @@ def fit_classifiers(
     passes: int = 2,
     batch_size: int = 32,
     seed: int = 7,
-    shards: int | None = None,
+    shards: int = 4,
     shard_key: list[str] | None = None,
     slots: int = 0,
+    shard_rows: int = SHARD_ROWS,
 ) -> list[Perceptron]:
     """Fit one model per learning rate by ``passes`` data-parallel passes of mini-batch Adam.
 
     All rates train in the same jobs: each pass reads the samples once,
-    and every task trains each rate's replica on its shard with the same
-    mini-batch order.  With ``shards`` the samples are hashed by
-    ``shard_key`` over that many partitions, whatever their number.  Each task
-    trains on ``CHUNK_ROWS`` samples at a time, so its memory does not grow
-    with its shard.  Without ``shards`` the input's own
-    partitions are the replicas.
+    and every task trains each rate's copy of a shard with the same
+    mini-batch order.  Samples are dealt by ``shard_key`` (by default their
+    content) to at least ``shards`` shards of about ``shard_rows``; see
+    ``write_shards``.  The result depends on neither the cluster nor the
+    partitions of ``train``.
     """
     stats = train.agg(
         F.max(F.size("features")).alias("d"),
@@ -234,42 +302,27 @@ def fit_classifiers(
     if slots:
         d += slots - len(STATIC_CATEGORIES)
     rates = [float(r) for r in learning_rates]
-    weights = [initial_weights(d, hidden, prior, seed) for _ in rates]
-    key = list(shard_key or [])
-    data = train.select(*key, "features", F.col("label").cast("double").alias("label"))
-    if shards:
-        data = data.repartition(shards, *[F.col(c) for c in key]) if key else data.repartition(shards)
-    if key:
-        # Rows reach a shard in shuffle order; a fixed order makes the seeded
-        # mini-batches independent of how the input was split.
-        data = data.sortWithinPartitions(*key)
+    weights = np.stack([initial_weights(d, hidden, prior, seed)] * len(rates))
+    data = write_shards(train, list(shard_key or ["features", "label"]), shards, shard_rows)
     for pass_no in range(passes):
-        starts = weights
-
-        def run(frames: Iterator[pd.DataFrame], starts=starts, pass_no=pass_no) -> Iterator[pd.DataFrame]:
-            ctx = TaskContext.get()
-            rngs = [np.random.default_rng([seed, pass_no, ctx.partitionId() if ctx else 0]) for _ in rates]
-            current, n = list(starts), 0
-            for frame in frames:
-                for at in range(0, len(frame), CHUNK_ROWS):
-                    part = frame.iloc[at : at + CHUNK_ROWS]
-                    x, y = _matrix(part), part["label"].to_numpy(dtype=np.float64)
-                    n += len(y)
-                    for m, rate in enumerate(rates):
-                        current[m] = adam_pass(current[m], x, y, d, hidden, rate, batch_size, rngs[m], slots)
-            for m, new in enumerate(current if n else []):
-                yield pd.DataFrame({
-                    "m": np.full(len(new), m, dtype=np.int32),
-                    "i": np.arange(len(new), dtype=np.int32),
-                    "wn": new * n,
-                    "n": n,
-                })
-
-        local = data.mapInPandas(run, "m INT, i INT, wn DOUBLE, n BIGINT")
-        mixed = local.groupBy("m", "i").agg((F.sum("wn") / F.sum("n")).alias("w")).collect()
-        weights = [np.zeros_like(w) for w in weights]
-        for r in mixed:
-            weights[r["m"]][r["i"]] = r["w"]
+        shared = train.sparkSession.sparkContext.broadcast(weights)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, pass_no=pass_no) -> Iterator[pa.RecordBatch]:
+            total, n, open_shard, copies, own = np.zeros_like(shared.value), 0, None, [], 0
+            for shard, x, y in _chunks(batches):
+                if shard != open_shard:
+                    total += own * np.stack([c.weights for c in copies]) if copies else 0
+                    open_shard, own = shard, 0
+                    copies = [Adam(w, d, hidden, rate, batch_size, np.random.default_rng([seed, pass_no, shard]), slots)
+                              for w, rate in zip(shared.value, rates, strict=True)]
+                for copy in copies:
+                    copy.learn(x, y)
+                own, n = own + len(y), n + len(y)
+            if copies:
+                yield _sums(TaskContext.get().partitionId(), n, total + own * np.stack([c.weights for c in copies]))
+
+        weights = tree_mean(data.mapInArrow(run, PARTIAL_SUMS), data.rdd.getNumPartitions()).reshape(weights.shape)
+        shared.unpersist()
     return [Perceptron(w, d, hidden, slots) for w in weights]
 
 
@@ -280,7 +333,7 @@ def fit_classifier(
     passes: int = 2,
     batch_size: int = 32,
     seed: int = 7,
-    shards: int | None = None,
+    shards: int = 4,
     shard_key: list[str] | None = None,
     slots: int = 0,
 ) -> Perceptron:
@@ -299,7 +352,7 @@ def score(model: Perceptron, samples: DataFrame, keep: list[str]) -> DataFrame:
         for frame in frames:
             if not len(frame):
                 continue
-            h = _hidden_layer(_matrix(frame), w1, b1, slots)
+            h = _hidden_layer(_matrix(frame["features"]), w1, b1, slots)
             out = frame[keep].copy()
             out["p1"] = _sigmoid(h @ w2 + b2)
             yield out
@@ -318,7 +371,7 @@ def score_many(models: list[Perceptron], samples: DataFrame, keep: list[str]) ->
         for frame in frames:
             if not len(frame):
                 continue
-            x = _matrix(frame)
+            x = _matrix(frame["features"])
             for m, (w1, b1, w2, b2) in enumerate(unpacked):
                 out = frame[keep].copy()
                 out.insert(0, "m", np.int32(m))

@@ -25,8 +25,7 @@ TRAINING_PASSES = 2
 FIT_PASSES = 8
 CANDIDATE_RATES = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3)
 MODEL_SEED = 7
-# Replicas averaged per pass: the samples are hashed by key over this many
-# partitions, so small inputs still average several replicas.
+# Least number of copies averaged per pass, so that small inputs still average several.
 REPLICAS = 4
 SAMPLE_KEY = ["subject_id", "stay_id", "first_step"]
 STATIC_CARRY = ["admission_type", "sex", "age", "race", "diagnosis"]
@@ -154,10 +153,13 @@ def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All candidates train in the same passes and are scored in one pass, so
     the samples are read once per pass whatever the number of candidates.
+    Without validation samples no rate can be chosen, which is an error.
     """
     samples, encoding = _subject_split_samples(spark, data_dir)
     train = samples.where(F.col("split") == "train")
     val = samples.where(F.col("split") == "val")
+    if val.isEmpty():
+        raise ValueError("no validation samples to compare learning rates on: the subjects of the validation split have no full window")
     models = mdl.fit_classifiers(
         train, list(CANDIDATE_RATES), HIDDEN, FIT_PASSES, seed=MODEL_SEED, shards=REPLICAS, shard_key=SAMPLE_KEY,
         slots=encoding.slots,
@@ -167,7 +169,7 @@ def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
         r["m"]: r["val_loss"]
         for r in scored.groupBy("m").agg(F.avg(mdl.cross_entropy()).alias("val_loss")).collect()
     }
-    results = [(float(rate), float(losses.get(m, float("nan")))) for m, rate in enumerate(CANDIDATE_RATES)]
+    results = [(float(rate), float(losses[m])) for m, rate in enumerate(CANDIDATE_RATES)]
     best = min(results, key=lambda r: (r[1], r[0]))
     rows = [(rate, loss, (rate, loss) == best) for rate, loss in results]
     return spark.createDataFrame(rows, "learning_rate DOUBLE, val_loss DOUBLE, chosen BOOLEAN")
