@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 
 import pytest
 
 from vigil.plans.compare import same_rows
 from vigil.plans.feature_table import run_feature_job
 from vigil.session import fresh_path
+from vigil.sources.records import blocks_inside_quotes, file_lines
 from vigil.sources.tables import read_table
 from vigil.sources.text import read_delimited, write_delimited
 
@@ -63,3 +65,46 @@ def test_columns_are_found_by_name(spark, tmp_path):
     with pytest.raises(ValueError, match="absent"):
         read_delimited(spark, path, "id BIGINT, absent STRING")
     assert read_delimited(spark, path, "id BIGINT, absent STRING", optional=True).columns == ["id"]
+
+
+@pytest.fixture
+def small_blocks(spark):
+    names = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, small_blocks, end):
+    pick = random.Random(6)
+    schema = "id BIGINT, note STRING, number DOUBLE"
+    for k in range(3):
+        # Made-up notes with line breaks, separators and quotes; one is longer than several blocks.
+        with open(tmp_path / f"{k}.csv", "w", newline="") as file:
+            file.write(f"note,id,extra,number{end}")
+            for i in range(400):
+                long = 5000 if i == 123 else pick.choice([0, 1, 5, 40])
+                note = "".join(pick.choices(["a ", "b,", '""', end, "ü", "9\n"], k=long))
+                note = pick.choice(["", " x ", f'"{note}"', f'"{note}"'])
+                file.write(f'{note},{i},"z{end}",{i / 4}{end}' + end * (i % 50 == 7))
+    rows = read_delimited(spark, str(tmp_path), schema)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    whole = read_delimited(spark, str(tmp_path), schema)
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, whole.collect())) and rows.count() == 1200
+
+
+def test_large_files_keep_the_checks(spark, tmp_path, small_blocks):
+    body = "".join(f'{i},"two\nlines"\n' for i in range(500))
+    (tmp_path / "good.csv").write_text("id,note\n" + body)
+    lines = file_lines(spark, str(tmp_path / "good.csv"))
+    assert lines.rdd.getNumPartitions() > 3 and blocks_inside_quotes(lines).count() > 0
+    (tmp_path / "bad.csv").write_text("id,note\n" + body + "x1,late\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_delimited(spark, str(tmp_path / "bad.csv"), "id BIGINT, note STRING").collect()
+    (tmp_path / "bad.csv").write_text("note,id\n" + body)
+    with pytest.raises(ValueError, match="different headers"):
+        read_delimited(spark, str(tmp_path), "id BIGINT, note STRING")

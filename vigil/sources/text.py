@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from vigil.sources.records import block_bytes, largest_file, text_records
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Private-use character that stands for a quoted empty field while reading.
@@ -35,29 +37,33 @@ def read_delimited(
     error, or with ``optional`` left out of the result.  Any unparsable field fails
     the job.  An empty field is null, and a quoted empty field (``""``) is empty text.
 
-    Quoted fields may hold line breaks.  Each file is then read by one task, so
-    deliver large tables in many files; ``multiline=False`` splits files of text without breaks.
+    Quoted fields may hold line breaks.  Files larger than a scan's blocks are then cut into
+    records by many tasks (see ``vigil.sources.records``); others are read by one task each.
+    ``multiline=False`` saves that work for text without breaks.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("nullValue", "")
-        .option("emptyValue", EMPTY_TEXT)
-    )
+    options = {
+        "sep": sep,
+        "escape": '"',
+        "mode": "FAILFAST",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "timestampNTZFormat": TIMESTAMP_FORMAT,
+        "nullValue": "",
+        "emptyValue": EMPTY_TEXT,
+    }
+    reader = spark.read.options(**options, header=True, multiLine=multiline, enforceSchema=False)
     declared = {f.name: f for f in (StructType.fromDDL(schema) if isinstance(schema, str) else schema)}
     header = reader.csv(path).columns
     missing = [name for name in declared if name not in header]
     if missing and not optional:
         raise ValueError(f"{path} lacks the column(s) {missing}; it has {header}")
     in_file_order = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    rows = reader.schema(in_file_order).csv(path).select(*[name for name in declared if name in header])
+    if multiline and largest_file(spark, path) > block_bytes(spark):
+        parsed = F.from_csv("record", in_file_order.toDDL(), options)
+        rows = text_records(spark, path).select(parsed.alias("row")).select("row.*")
+    else:
+        rows = reader.schema(in_file_order).csv(path)
+    rows = rows.select(*[name for name in declared if name in header])
     texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, StringType)]
     return rows.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
