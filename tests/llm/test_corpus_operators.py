@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -9,20 +10,25 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from vigil.llm import components
 from vigil.llm.arrays import words_of
 from vigil.llm.chat import speaker_views
+from vigil.llm.components import connected_components
 from vigil.llm.contamination import benchmark_hits
-from vigil.llm.language_model import score_texts
-from vigil.llm.licenses import file_licenses
+from vigil.llm.language_model import score_texts, tokens_of, train_model
+from vigil.llm.level_filter import LevelFilter, Scale, write_segments
+from vigil.llm.licenses import TEXTS, file_licenses
 from vigil.llm.near_duplicates import near_duplicate_groups
 from vigil.llm.packing import hilbert_keys, pack
 from vigil.llm.pages import main_text, read_page
 from vigil.llm.passages import COVER, PERIOD, remove_repeated_passages
 from vigil.llm.quality import quality_rules
 from vigil.llm.token_counts import token_count
+from vigil.session import materialize
 
 #: ``kept`` and ``text_length`` stand for columns that a caller's table has anyway.
 SCHEMA = "doc_id long, text string, source string, kept int"
@@ -134,7 +140,9 @@ def test_near_duplicates_equal_brute_force(documents, texts, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
-def test_scores_count_exactly_and_beat_single_words(spark, empty):
+@pytest.fixture(scope="module")
+def chains(spark):
+    """Texts in which each word has two followers, and a few of rare words."""
     pick = random.Random(5)
     pairs = {w: pick.choices("abcdefghij", k=2) for w in "abcdefghij"}
 
@@ -145,20 +153,69 @@ def test_scores_count_exactly_and_beat_single_words(spark, empty):
         return " ".join(words)
 
     rows = [(i, chain(), "s", 0) for i in range(60)] + [(60, None, None, None), (61, "Unseen A", None, None)]
-    documents = spark.createDataFrame(rows, SCHEMA)
+    return rows + [(i, f"rare{i % 7} word{i % 5} a rare{i % 3}", None, None) for i in range(62, 90)]
+
+
+def test_scores_equal_exact_counts(spark, chains, empty):
+    documents = spark.createDataFrame(chains, SCHEMA)
     training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
-    seen = Counter(t for i, text, *_ in rows if zlib.crc32(str(i).encode()) % 10 for t in [*WORD.findall(low(text)), "\n"])
+    tokens = {i: [*WORD.findall(low(text)), "\n"] for i, text, *_ in chains}
+    learned = [tokens[i] for i in tokens if zlib.crc32(str(i).encode()) % 10]
+    seen, pairs = Counter(t for text in learned for t in text), Counter(p for text in learned for p in zip(["\n", *text], text))
     total = sum(seen.values())
-    for head_words in (1 << 16, 3):
-        found = {r.doc_id: r for r in score_texts(documents, training, head_words=head_words).collect()}
-        for i, text, *_ in rows:
-            tokens = [*WORD.findall(low(text)), "\n"]
-            base = sum(np.log10((seen[t] + 0.1) / (total + 0.1 * (len(seen) + 1))) for t in tokens)
-            assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(tokens), sum(seen[t] > 0 for t in tokens), total)
-            assert found[i].base_score == pytest.approx(base)
-    found = score_texts(documents, training).where(~training).agg(F.sum("base_score"), F.sum("score")).first()
-    assert found[1] > 0.6 * found[0]
-    assert score_texts(empty, training).count() == 0
+    single = lambda t: (seen[t] + 0.1) / (total + 0.1 * (len(seen) + 1))
+    after = lambda u, w: (pairs[u, w] + 100 * single(w)) / (seen[u] + 100)
+    scores = []
+    for options in ({}, {"head_words": 3}, {"most_filter_bytes": 0}):
+        found = {r.doc_id: r for r in score_texts(documents, training, **options).collect()}
+        for i, text in tokens.items():
+            assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(text), sum(seen[t] > 0 for t in text), total)
+            assert found[i].base_score == pytest.approx(sum(np.log10(single(t)) for t in text))
+            assert found[i].score == pytest.approx(sum(np.log10(after(*p)) for p in zip(["\n", *text], text)), abs=0.08 * len(text))
+        scores.append([found[i].score for i in tokens])
+        assert score_texts(empty, training, **options).count() == 0
+    assert scores[0] == pytest.approx(scores[1], rel=0.03) and scores[0] == pytest.approx(scores[2], rel=0.03)
+
+
+@pytest.mark.parametrize("shape", ["rising", "shuffled", "star", "ring"])
+def test_long_chains_are_connected_in_few_rounds(spark, shape, monkeypatch):
+    ids = list(range(1000, 2000))
+    if shape == "shuffled":
+        random.Random(3).shuffle(ids)
+    edges = [(ids[-1], i) for i in ids] if shape == "star" else list(zip(ids, ids[1:] + ids[:1] * (shape == "ring")))
+    edges += [(1, 2), (2, 1), (5, 5)]
+    rounds = []
+    monkeypatch.setattr(components, "materialize", lambda df, name: rounds.append(name) or materialize(df, name))
+    found = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {i: 1000 for i in ids} | {1: 1, 2: 1}
+    assert rounds.count("edges") <= 8 and len(rounds) <= 40
+
+
+def test_probabilities_after_any_word_add_up_to_one(spark):
+    pick = random.Random(9)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(pick.choices(words, [1 / (i + 1) for i in range(400)], k=500)) for _ in range(60)]
+    learned = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    # Rare words know their uses to a twentieth; what is left comes from false positives.
+    for head_words, error in ((1 << 16, 0.05), (20, 0.1)):
+        model = train_model(learned, head_words)[1]
+        every = tokens_of(pa.array([" ".join(words)]))[0]
+        every = np.append(every, np.uint64(12345))
+        for before in every[[0, 1, 5, 50, 300, 399, 400]]:
+            two = np.stack([np.full(len(every), before), every], 1).ravel()
+            assert model.probabilities(two)[1::2].sum() == pytest.approx(1, abs=error)
+
+
+def test_level_filter_reads_counts_back(spark):
+    random_numbers = np.random.default_rng(2)
+    keys = random_numbers.integers(0, 1 << 63, 200_000).astype(np.uint64) * np.uint64(2)
+    counts = random_numbers.zipf(1.5, len(keys)).clip(max=10**9)
+    rows = spark.createDataFrame(pa.table({"key": np.repeat(keys.view(np.int64), 2), "n": np.repeat(counts, 2)}))
+    scale = Scale(1.5)
+    found = LevelFilter(write_segments(rows, 2 * len(keys), scale), scale)
+    expected = scale.values[scale.level(2 * counts)]
+    assert found.top > 0 and (found.counts(keys) >= expected).all() and (found.counts(keys) == expected).mean() > 0.99
+    assert (found.counts(keys + np.uint64(1)) > 0).mean() < 0.02
 
 
 def test_token_counts_equal_the_library(documents, texts, spark, empty):
@@ -239,14 +296,40 @@ def test_licenses_are_stated_or_inherited(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/y.py", "# licensed under the apache license, version 2.0\ncode"),
         ("a/b/LICENSE", "Licensed under CC BY-NC 4.0."), ("other/z", "a license to kill under the sun"), ("z", None), (None, "code"), (None, "code"),
+        ("mit/LICENSE.txt", f"The MIT License (MIT)\n\nCopyright (c) 2001 Some One\n\n{TEXTS['MIT'].strip().split(chr(10) * 2)[0]}"), ("mit/x/y", ""),
+        ("bsd/COPYING", f"Copyright 1999, Some Company\nAll rights reserved.\n{TEXTS['BSD-3-Clause']}"), ("bsd/x", "code"),
+        ("bsd2/x.c", "/* Copyright 1999, Some One\n" + "".join(f" * {line}\n" for line in TEXTS["BSD-2-Clause"].splitlines()) + " */\nint main;"),
+        ("gpl/COPYING", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Some One\n\nPreamble\n"), ("gpl/x", "code"),
+        ("gpl/old/COPYING", "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n"), ("apache/LICENSE", "\n   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\n 1. Definitions."),
+        ("spdx/x.go", "// SPDX-License-Identifier: Zlib\ncode"), ("wrapped/x.js", "// Licensed under the Apache License,\n// Version 2.0 (the \"License\"); you may not\n// use this file except in compliance with the License.\n//\n// More.\n"),
     ]
     found = {r.path: (r.license, r.license_dir) for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert found == {
         "a/LICENSE": ("MIT", None), "a/b/c/x.py": ("CC-BY-NC-4.0", "a/b"), "a/b/y.py": ("Apache-2.0", None), "a/b/LICENSE": ("CC-BY-NC-4.0", None),
-        "other/z": (None, None), "z": (None, None), None: (None, None),
+        "other/z": (None, None), "z": (None, None), None: (None, None), "mit/LICENSE.txt": ("MIT", None), "mit/x/y": ("MIT", "mit"),
+        "bsd/COPYING": ("BSD-3-Clause", None), "bsd/x": ("BSD-3-Clause", "bsd"), "bsd2/x.c": ("BSD-2-Clause", None),
+        "gpl/COPYING": ("GPL-3.0", None), "gpl/x": ("GPL-3.0", "gpl"), "gpl/old/COPYING": ("GPL-2.0", None), "apache/LICENSE": ("Apache-2.0", None),
+        "spdx/x.go": ("Zlib", None), "wrapped/x.js": ("Apache-2.0", None),
     }
 
 
+def test_license_cosines_equal_plain_tf_idf(spark):
+    pick = random.Random(1)
+    templates = {"A": ["red green green blue", "one two three four five"], "B": ["one two six seven", "red green"]}
+    vocabulary = "red green blue one two three four five six seven other words".split()
+    texts = {f"d/{i}": "\n".join(" ".join(pick.choices(vocabulary, k=pick.randrange(1, 7))) for _ in range(4)) for i in range(60)}
+    vectors = [(name, Counter(t.split())) for name, ts in templates.items() for t in ts]
+    idf = lambda t: math.log((1 + len(vectors)) / max(1, sum(t in v for _, v in vectors)))
+    dot = lambda a, b: sum(a[t] * b[t] * idf(t) ** 2 for t in a)
+    best = {}
+    for path, text in texts.items():
+        units = [Counter(u.split()) for u in [*text.split("\n"), text]]
+        cosine = max(dot(u, v) / math.sqrt(dot(u, u) * dot(v, v)) for u in units for _, v in vectors)
+        best[path] = pytest.approx(cosine) if cosine >= 0.75 else None
+    found = file_licenses(spark.createDataFrame(list(texts.items()), "path string, text string"), notices=templates).collect()
+    assert {r.path: r.cosine for r in found} == best and 0 < sum(c is None for c in best.values()) < 60
+
+
 def test_every_speaker_gets_a_view(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "Ann", "Hi"), (1, 2, "Bob", "Hello 🙂"), (1, 3, "Ann", None), (1, 3, "Ann", None), (2, 0, "system", "x"), (None, None, None, "lost")]
     views = {(r.conv_id, r.view): r for r in speaker_views(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()}
@@ -258,8 +341,6 @@ def test_every_speaker_gets_a_view(spark):
 
 
 def test_words_do_not_depend_on_their_place():
-    import pyarrow as pa
-
     words = words_of(pa.array(["a b a", None, "", "b\n"]))
     assert words.first.tolist() == [0, 3, 3, 3, 4]
     assert words.hashes[0] == words.hashes[2] != words.hashes[1] == words.hashes[3]

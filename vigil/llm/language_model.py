@@ -1,26 +1,30 @@
-"""Score texts by an n-gram model whose counts live in a log-frequency Bloom filter.
+"""Score texts by an n-gram model whose counts live in log-frequency Bloom filters.
 
-A word pair seen about 2**k times is in the filter k times, each time under its next
-level.  Its count is read back by probing level after level until one is missing.  The
-filter and the counts of the commonest words go to every worker; the counts of all
-other words are joined.
+The model knows every pair of neighbouring words of the training texts.  Its filters go to every
+worker, which reads a text's counts back by repeated probes.  A word's probability after another
+is the pair's count over the sum of all counts with the same first word as they are read back,
+smoothed by the word's own share, so the probabilities after any word add up to 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from vigil.llm.arrays import mix, text_slices, words_of
-from vigil.llm.filters import build_filter, filter_bits, in_filter
+from vigil.llm.level_filter import LevelFilter, Scale, filter_bytes, write_segments
 from vigil.session import materialize
 
 END = np.uint64(0x2545F4914F6CDD1D)
-LEVELS = 40
+LOW_HALF = np.uint64(0xFFFFFFFF)
+#: Levels of pairs, and the finer ones of words.
+PAIRS, WORDS = Scale(1.5), Scale(1.1)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -31,25 +35,10 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words.hashes, np.full(len(texts), END)])[order], rows[order]
 
 
-def pairs_of(tokens: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before; before a text stands the end of another."""
+def pair_keys(tokens: np.ndarray) -> np.ndarray:
+    """Key of each token with the one before, whose low half is that of the first word; before a text stands the end of another."""
     before = np.concatenate([[END], tokens[:-1]])
-    return mix(before * np.uint64(3) + tokens)
-
-
-def level_keys(pairs: np.ndarray, level: int) -> np.ndarray:
-    return mix(pairs + np.uint64(level))
-
-
-def read_counts(shared: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Approximate counts: 0, or the middle of the highest level found without a gap."""
-    counts, left = np.zeros(len(pairs)), np.arange(len(pairs))
-    for level in range(1, LEVELS):
-        left = left[in_filter(shared, level_keys(pairs[left], level))]
-        if not len(left):
-            break
-        counts[left] = 1.5 * 2**level
-    return counts
+    return mix(before * np.uint64(3) + tokens) & ~LOW_HALF | before & LOW_HALF
 
 
 def _counted(texts_of: str, names: str, make) -> Iterator:
@@ -65,82 +54,130 @@ def _counted(texts_of: str, names: str, make) -> Iterator:
 
 
 class Head:
-    """The commonest words with exact counts, in order of hash."""
+    """The commonest words in order of hash, with their occurrences and their uses before another word as the pairs give them."""
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, uses: np.ndarray):
         order = np.argsort(hashes)
-        self.hashes, self.counts = hashes[order], counts[order].astype(np.float64)
+        self.hashes = hashes[order]
+        self.counts, self.uses = (np.append(c[order], 0).astype(np.float64) for c in (counts, uses))
 
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each token is common, and its count if so."""
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1) if len(self.hashes) else None
-        if at is None:
-            return np.zeros(len(tokens), bool), np.zeros(len(tokens))
-        common = self.hashes[at] == tokens
-        return common, np.where(common, self.counts[at], 0)
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        """Place of each token in ``counts`` and ``uses``; those of other words are 0."""
+        at = np.searchsorted(self.hashes, tokens)
+        return np.where((at < len(self.hashes)) & (np.append(self.hashes, END)[at] == tokens), at, len(self.hashes))
 
 
-def score_texts(documents: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text",
-                head_words: int = 1 << 16, most_filter_bits: int = 1 << 28, prior: float = 100.0) -> DataFrame:
-    """Log10 probability of each text under a model of the rows where ``training`` holds.
+class PairModel:
+    """Probabilities of words after words."""
 
-    Columns: id, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` (single words, add 0.1) and ``score``, where a common word after a
-    common word takes ``(c(pair) + prior * p(word)) / (c(first) + prior)``.  Pair counts
-    come from the filter, which holds pairs of the ``head_words`` commonest words seen twice
-    or more; word counts are exact.  Every text ends with a token of its own.
+    def __init__(self, head: Head, words: LevelFilter, pairs: LevelFilter, denominator: float, prior: float):
+        self.head, self.words, self.pairs, self.denominator, self.prior = head, words, pairs, denominator, prior
 
-    A null or empty text is that token alone.  Rows with the same id are scored as one
-    document of all their tokens.  Without training rows all words are unknown.
-    """
-    rows = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    learned = rows.where("training").select("text")
+    def probabilities(self, tokens: np.ndarray) -> np.ndarray:
+        """Of each token after the one before."""
+        at = self.head.find(np.append(END, tokens))
+        uses = self.head.uses[at]
+        rare = at == len(self.head.hashes)
+        uses[rare] = self.words.counts(np.append(END, tokens)[rare])
+        single = (uses[1:] + 0.1) / self.denominator
+        return (self.pairs.counts(pair_keys(tokens)) + self.prior * single) / (uses[:-1] + self.prior)
+
+
+@F.arrow_udf(DoubleType())
+def as_read(counts: pa.Array) -> pa.Array:
+    """Counts of pairs as the filter gives them back."""
+    return pa.array(PAIRS.values[PAIRS.level(counts.to_numpy())])
+
+
+def train_model(learned: DataFrame, head_words: int = 1 << 16, most_filter_bytes: int = 1 << 28, prior: float = 100.0) -> tuple[DataFrame, PairModel]:
+    """Words of the texts (word, n, uses), and the model, whose filters are empty if they would exceed ``most_filter_bytes``."""
     seen = learned.mapInArrow(_counted("text", "word", lambda t: tokens_of(t)[0]), "word long, n long")
     counts = materialize(seen.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(head_words).toArrow()
-    head = Head(common["word"].to_numpy().view(np.uint64), common["n"].to_numpy())
-    context = documents.sparkSession.sparkContext
-    shared_head = context.broadcast(head)
+    pairs = write_segments(_pair_counts(learned), total, PAIRS)
+    more = pairs.select(F.inline(F.arrays_zip("low", "more"))).groupBy("low").agg(F.sum("more").alias("more"))
+    uses = F.greatest(F.lit(1), F.round(F.col("n") + F.coalesce("more", F.lit(0)))).cast("long")
+    low = F.col("word").bitwiseAND(F.lit(int(LOW_HALF)))
+    words = materialize(counts.join(more, low == F.col("low"), "left").select("word", "n", uses.alias("uses")), "word_uses")
+    common = words.orderBy(F.desc("n"), "word").limit(head_words).toArrow()
+    head = Head(common["word"].to_numpy().view(np.uint64), common["n"].to_numpy(), common["uses"].to_numpy())
+    rare = words.where(F.col("n") <= int(common["n"].to_numpy().min(initial=1 << 62))).select(F.col("word").alias("key"), F.col("uses").alias("n"))
+    rare = write_segments(rare, vocabulary, WORDS)
+    # Counts of rare words are read back a little higher or lower; the shares of all words must still add up to 1.
+    used = words.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0] + rare.agg(F.coalesce(F.sum(F.aggregate("more", F.lit(0.0), add)), F.lit(0.0))).first()[0]
+    if filter_bytes(pairs) + filter_bytes(rare) > most_filter_bytes:
+        pairs, rare = pairs.limit(0), rare.limit(0)
+    return words, PairModel(head, LevelFilter(rare, WORDS), LevelFilter(pairs, PAIRS), used + 0.1 * (vocabulary + 1), prior)
+
+
+def _pair_counts(learned: DataFrame) -> DataFrame:
+    """Key and number of the pairs in each slice of text."""
+    return learned.mapInArrow(_counted("text", "key", lambda t: pair_keys(tokens_of(t)[0])), "key long, n long")
+
+
+def joined_scores(texts: DataFrame, learned: DataFrame, words: DataFrame, denominator: float, prior: float) -> DataFrame:
+    """``score`` of each id from tables of the same counts, for models that no worker can hold."""
+
+    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in text_slices(batch.column("text")):
+                tokens, row = tokens_of(part)
+                columns = [np.append(END, tokens[:-1]).view(np.int64), tokens.view(np.int64), pair_keys(tokens).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(done, len(part)).take(pa.array(row)), *map(pa.array, columns)], ["id", "before", "word", "key"])
+                done += len(part)
+
+    pairs = _pair_counts(learned).groupBy("key").agg(F.sum("n").alias("n")).select("key", as_read("n").alias("pair"))
+    asked = texts.mapInArrow(probes, f"id {texts.schema['id'].dataType.simpleString()}, before long, word long, key long")
+    asked = asked.groupBy("id", "before", "word", "key").agg(F.count(F.lit(1)).alias("times"))
+    asked = asked.join(pairs, "key", "left").join(words.select("word", "uses"), "word", "left")
+    asked = asked.join(words.select(F.col("word").alias("before"), F.col("uses").alias("first")), "before", "left")
+    single = (F.coalesce("uses", F.lit(0)) + 0.1) / denominator
+    probability = (F.coalesce("pair", F.lit(0.0)) + prior * single) / (F.coalesce("first", F.lit(0)) + prior)
+    return asked.groupBy("id").agg(F.sum(F.col("times") * F.log10(probability)).alias("score"))
 
-    def common_pairs(texts: pa.Array) -> np.ndarray:
-        tokens, _ = tokens_of(texts)
-        known = shared_head.value.find(tokens)[0]
-        return pairs_of(tokens)[known & np.concatenate([[True], known[:-1]])]
 
-    pairs = learned.mapInArrow(_counted("text", "pair", common_pairs), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    levels = materialize(pairs.where("n > 1").select("pair", F.floor(F.log2("n")).cast("int").alias("levels")), "pair_levels")
-    entries = levels.agg(F.coalesce(F.sum("levels"), F.lit(0))).first()[0]
+def score_texts(documents: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text",
+                head_words: int = 1 << 16, most_filter_bytes: int = 1 << 28, prior: float = 100.0) -> DataFrame:
+    """Log10 probability of each text under a model of the rows where ``training`` holds.
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pair, top = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            for level in range(1, int(top.max(initial=0)) + 1):
-                yield pa.RecordBatch.from_arrays([pa.array(level_keys(pair[top >= level], level).view(np.int64))], ["key"])
+    Columns: id, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
+    ``base_score`` (single words, add 0.1) and ``score``, where a word after a word takes
+    ``(c(pair) + prior * p(word)) / (c(first) + prior)``.  The model holds all pairs of all training words.
+    ``base_score`` is exact; in ``score`` larger counts are known to about a fifth.  Every text
+    ends with a token of its own.
 
-    shared_filter = context.broadcast(build_filter(levels.mapInArrow(keys, "key long"), "key", filter_bits(entries, most_filter_bits)))
-    denominator = total + 0.1 * (vocabulary + 1)
+    Filters of more than ``most_filter_bytes`` do not go to the workers; the texts are then joined with
+    tables of the same counts.  ``head_words`` only decides which words are looked up fast.
 
-    def common_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over the common words of each text."""
-        known_words, pair_filter = shared_head.value, shared_filter.value
+    A null or empty text is that token alone.  Rows with the same id are scored as one
+    document of all their tokens.  Without training rows all words are unknown.
+    """
+    rows = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    learned, texts = rows.where("training").select("text"), rows.select("id", "text")
+    words, model = train_model(learned, head_words, most_filter_bytes, prior)
+    total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    denominator = total + 0.1 * (vocabulary + 1)
+    # A model of some words without any pair is one that no worker can hold.
+    fits = not total or model.pairs.size > 0
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Score of each text, and the sums over its common words for the other columns."""
+        model = shared.value
+        common = model.head
         for batch in batches:
             done = 0
-            for texts in text_slices(batch.column("text")):
-                tokens, row = tokens_of(texts)
-                known, n = known_words.find(tokens)
-                single = (n + 0.1) / denominator
-                after = known & np.concatenate([[True], known[:-1]])
-                before = np.concatenate([known_words.find(np.array([END]))[1], n[:-1]])
-                paired = single.copy()
-                found = read_counts(pair_filter, pairs_of(tokens)[after])
-                # A count read back too high must not pass that of its first word.
-                paired[after] = (np.minimum(found, before[after]) + prior * single[after]) / (before[after] + prior)
-                sums = [np.bincount(row, w, len(texts)) for w in (known, np.log10(single) * known, np.log10(paired) * known)]
+            for part in text_slices(batch.column("text")):
+                tokens, row = tokens_of(part)
+                n = common.counts[common.find(tokens)]
+                known = n > 0
+                logs = [known, np.log10((n + 0.1) / denominator) * known, np.log10(model.probabilities(tokens)) if fits else np.zeros(len(tokens))]
+                sums = [np.bincount(row, w, len(part)) for w in logs]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(done, len(texts)), pa.array(np.bincount(row, minlength=len(texts))), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                    [batch.column("id").slice(done, len(part)), pa.array(np.bincount(row, minlength=len(part))), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                     ["id", "n_tokens", "n_known", "base_score", "score"])
-                done += len(texts)
+                done += len(part)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The other words of each text, with their number in it."""
@@ -148,7 +185,7 @@ def score_texts(documents: DataFrame, training: Column, *, id_col: str = "doc_id
             done = 0
             for texts in text_slices(batch.column("text")):
                 tokens, row = tokens_of(texts)
-                rare = ~shared_head.value.find(tokens)[0]
+                rare = shared.value.head.find(tokens) == len(shared.value.head.hashes)
                 order = np.lexsort((tokens[rare], row[rare]))
                 word, at = tokens[rare][order], row[rare][order]
                 first = np.flatnonzero((np.diff(word, prepend=END) != 0) | (np.diff(at, prepend=-1) != 0))
@@ -158,11 +195,14 @@ def score_texts(documents: DataFrame, training: Column, *, id_col: str = "doc_id
 
     kind = rows.schema["id"].dataType.simpleString()
     numbers = "n_tokens long, n_known long, base_score double, score double"
-    texts = rows.select("id", "text")
-    rare = texts.mapInArrow(rare_words, f"id {kind}, word long, times long").join(counts, "word", "left")
+    rare = texts.mapInArrow(rare_words, f"id {kind}, word long, times long").join(words, "word", "left")
     single = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(denominator))
     rest = rare.groupBy("id").agg(F.lit(0).cast("long").alias("n_tokens"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-                                  F.sum(single).alias("base_score"), F.sum(single).alias("score"))
-    parts = texts.mapInArrow(common_part, f"id {kind}, {numbers}").unionByName(rest)
+                                  F.sum(single).alias("base_score"), F.lit(0.0).alias("score"))
+    parts = texts.mapInArrow(scores, f"id {kind}, {numbers}").unionByName(rest)
+    if not fits:
+        joined = joined_scores(texts, learned, words, model.denominator, prior)
+        nothing = [F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known")]
+        parts = parts.unionByName(joined.select("id", *nothing, F.lit(0.0).alias("base_score"), "score"))
     scored = parts.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
     return scored.withColumn("train_tokens", F.lit(total).cast("long")).withColumnRenamed("id", id_col)

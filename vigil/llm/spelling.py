@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.arrays import BYTE_VALUES, LOWER, runs, span_hashes, strings, text_bytes, text_slices
+from vigil.llm.components import ends_of
 from vigil.session import materialize
 
 #: UTF-8 writes U+00C0 to U+00FF as this byte and one more.
@@ -144,21 +145,6 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = after
 
 
-def last_forms(forms: DataFrame) -> DataFrame:
-    """Where following the forms ends: word, root.  ``forms`` has word and form, and no circles.
-
-    In each round every word jumps to the place that its present root has reached, so a
-    chain of n words takes about log2(n) rounds.
-    """
-    roots = materialize(forms.select("word", F.col("form").alias("root")), "roots")
-    while True:
-        further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = materialize(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
-        roots = moved.select("word", "root")
-        if moved.where("moved").isEmpty():
-            return roots
-
-
 def spelling_variants(documents: DataFrame, *, text_col: str = "text", min_letters: int = 5, min_count: int = 3, min_ratio: float = 2) -> DataFrame:
     """Words with the more frequent spelling that each is a variant of: word, n, n_near, form, form_n, root.
 
@@ -182,5 +168,5 @@ def spelling_variants(documents: DataFrame, *, text_col: str = "text", min_lette
     named = materialize(near.select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(is_form, F.col("best.form")).alias("form"), F.when(is_form, F.col("near_n")).alias("form_n")), "spellings")
-    roots = last_forms(named.where("form IS NOT NULL"))
+    roots = ends_of(named.where("form IS NOT NULL").select("word", F.col("form").alias("root")))
     return named.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
