@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -47,7 +48,7 @@ def texts():
     base, passage = some(300), some(70)
     near = base.split()
     near[100:103] = ["one", "two"]
-    rows = [base, base, " ".join(near), f"{some(40)}\n{passage}\n{some(9)}", f"{passage} {some(30)}", passage, some(4000), some(3), "word", "", None, " \n\t ", "a b " * 60]
+    rows = [base, base, " ".join(near), f"{some(40)}\n{passage}\n{some(9)}", f"{passage} {some(30)}", passage, some(4000), some(3), "word", "", None, " \n\t ", "a b " * 60, "#1 é$\n\n#1 é$\n <b>\t|\n<b>\n#1 é$"]
     rows += [f"{some(30)}\nShared footer of this site here\n{some(12)}" for _ in range(12)]
     return [(i + 1, t, "a" if i % 2 else None, i) for i, t in enumerate(rows)]
 
@@ -75,9 +76,12 @@ def test_quality_statistics_and_host_lines(documents, texts, empty):
         windows = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
         often = Counter(windows)
         repeated = {k + j for k, w in enumerate(windows) if often[w] > 1 for j in range(8)}
-        assert (found[i].n_words, found[i].n_repeat_words) == (len(words), len(repeated))
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+        symbols = sum(c in "#*$%&|<>" for c in text or "")
+        expected = (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated))
+        assert (found[i].n_words, found[i].word_chars, found[i].n_symbols, found[i].n_dup_lines, found[i].n_repeat_words) == expected
         assert found[i].base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
-    assert all("Shared footer" not in found[i].clean_text and found[i].n_removed == 6 and found[i].kept for i in range(14, 26))
+    assert all("Shared footer" not in found[i].clean_text and found[i].n_removed == 6 and found[i].kept for i in range(15, 27))
     assert quality_rules(empty).count() == 0
 
 
@@ -103,6 +107,21 @@ def test_quality_removes_long_notices_but_no_copied_article(spark):
     assert all(found[i].n_removed == 0 and found[i].kept for i in range(5000, 5040))
 
 
+def test_quality_rejects_pages_put_together_from_shared_lines(spark):
+    pick = random.Random(2)
+    some = lambda n: " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(n))
+    notice, menu = some(60), [some(5) for _ in range(16)]
+    rows = [(i, f"{notice}\n{a}\n{b}", "h", 0) for i, (a, b) in enumerate(itertools.combinations(menu, 2))]
+    article = [some(40) for _ in range(6)]
+    rows += [(500 + i, "\n".join(article), "h", 0) for i in range(30)]
+    for i in range(40):
+        lines = [line.split() for line in article]
+        lines[i % 6][pick.randrange(40)] = some(1)
+        rows.append((1000 + i, "\n".join(map(" ".join, lines)), "h", 0))
+    found = {r.doc_id: r.quality for r in quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(found) == 190 and all(q.kept == (i >= 500) for i, q in found.items())
+
+
 def test_difference_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
@@ -318,12 +337,12 @@ def test_license_cosines_equal_plain_tf_idf(spark):
     templates = {"A": ["red green green blue", "one two three four five"], "B": ["one two six seven", "red green"]}
     vocabulary = "red green blue one two three four five six seven other words".split()
     texts = {f"d/{i}": "\n".join(" ".join(pick.choices(vocabulary, k=pick.randrange(1, 7))) for _ in range(4)) for i in range(60)}
-    vectors = [(name, Counter(t.split())) for name, ts in templates.items() for t in ts]
+    vectors = [(name, set(t.split())) for name, ts in templates.items() for t in ts]
     idf = lambda t: math.log((1 + len(vectors)) / max(1, sum(t in v for _, v in vectors)))
-    dot = lambda a, b: sum(a[t] * b[t] * idf(t) ** 2 for t in a)
+    dot = lambda a, b: sum(idf(t) ** 2 for t in a & b)
     best = {}
     for path, text in texts.items():
-        units = [Counter(u.split()) for u in [*text.split("\n"), text]]
+        units = [set(u.split()) for u in [*text.split("\n"), text]]
         cosine = max(dot(u, v) / math.sqrt(dot(u, u) * dot(v, v)) for u in units for _, v in vectors)
         best[path] = pytest.approx(cosine) if cosine >= 0.75 else None
     found = file_licenses(spark.createDataFrame(list(texts.items()), "path string, text string"), notices=templates).collect()

@@ -115,6 +115,8 @@ class LevelFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """About how often each key was counted; 0 is certain, and a key never counted is rarely taken for one that was."""
+        # In order, neighbouring keys read the same part of memory, and repeated ones are read once.
+        keys, back = np.unique(keys, return_inverse=True)
         segments = keys >> np.uint64(64 - self.top) if self.top else np.zeros(len(keys), np.uint64)
         levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(left):
@@ -126,4 +128,4 @@ class LevelFilter:
                 found = self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
                 left, at, step = left[found], (at + step)[found], step[found]
             levels[left] = level
-        return self.values[np.minimum(levels, len(self.values) - 1)]
+        return self.values[np.minimum(levels, len(self.values) - 1)][back]

@@ -114,14 +114,17 @@ MARKER, COMMENT = r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+)?[ \t]*", r"^[ \t]*(?
 
 
 def notice_weights(notices: dict[str, list[str]]) -> tuple[list[tuple[str, str, float]], dict[str, float], float]:
-    """Unit-length TF-IDF vectors of the notices as (license, term, weight), the idf of known terms, and that of others."""
-    texts = [(name, Counter(t for t in re.split(TERM, text.lower()) if t)) for name, all_of in notices.items() for text in all_of]
+    """The notices as (license, term, weight), the idf of known terms, and that of others.
+
+    A term counts once in a text.  Its weight is the part it adds to the cosine with a text, times that text's length.
+    """
+    texts = [(name, {t for t in re.split(TERM, text.lower()) if t}) for name, all_of in notices.items() for text in all_of]
     seen = Counter(t for _, terms in texts for t in terms)
     idf = {t: math.log((1 + len(texts)) / n) for t, n in seen.items()}
     rows = []
     for i, (name, terms) in enumerate(texts):
-        norm = math.sqrt(sum((n * idf[t]) ** 2 for t, n in terms.items()))
-        rows += [(f"{i}:{name}", t, n * idf[t] / norm) for t, n in terms.items()]
+        norm = math.sqrt(sum(idf[t] ** 2 for t in terms))
+        rows += [(f"{i}:{name}", t, idf[t] ** 2 / norm) for t in sorted(terms)]
     return rows, idf, math.log(1 + len(texts))
 
 
@@ -130,12 +133,15 @@ def telling_terms(vectors: list[tuple[str, str, float]], min_cosine: float) -> l
 
     The cosine is at most the length of the notice's vector over the shared terms.
     """
-    found, rest = set(), {}
-    for notice, term, weight in sorted(vectors, key=lambda v: (v[0], -v[2])):
-        left = rest.setdefault(notice, 1.0)
-        if left >= min_cosine**2 - 1e-9:
+    found, left = set(), {notice: 1.0 for notice, _, _ in vectors}
+    total = Counter()
+    for notice, _, weight in vectors:
+        total[notice] += weight
+    # Long words first: short ones are in most texts.
+    for notice, term, weight in sorted(vectors, key=lambda v: (len(v[1]) <= 3, -v[2])):
+        if left[notice] >= min_cosine**2 - 1e-9:
             found.add(term)
-        rest[notice] = left - weight**2
+            left[notice] -= weight / total[notice]
     return sorted(found)
 
 
@@ -154,25 +160,24 @@ def stated_licenses(files: DataFrame, notices: dict[str, list[str]], min_cosine:
     spark: SparkSession = files.sparkSession
     weights = spark.createDataFrame(vectors, "notice string, term string, weight double")
     idfs = spark.createDataFrame(list(idf.items()), "term string, idf double")
-    telling = F.array(*map(F.lit, telling_terms(vectors, min_cosine)))
-
-    def terms(line: Column) -> Column:
-        return F.filter(F.split(line, TERM), lambda t: t != "")
-
-    lines = F.filter(F.transform(passages(F.col("path"), F.lower("text")), terms), lambda t: F.arrays_overlap(t, telling))
-    found = files.select("path", F.explode(F.array_distinct(lines)).alias("line")).distinct()
-    counted = (
-        found.select("path", F.xxhash64("line").alias("line"), F.explode("line").alias("term"))
-        .groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n"))
-        .join(F.broadcast(idfs), "term", "left")
-        .withColumn("value", F.col("n") * F.coalesce("idf", F.lit(other)))
-    )
-    norms = counted.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"),
-                                                F.collect_list(F.struct("term", "value")).alias("terms"))
+    telling, known = (F.array(*map(F.lit, terms)) for terms in (telling_terms(vectors, min_cosine), sorted(idf)))
+
+    def terms(passage: Column) -> Column:
+        return F.array_distinct(F.filter(F.split(passage, TERM), lambda t: t != ""))
+
+    def may_match(terms: Column) -> Column:
+        # Other terms weigh most, so a text that is mostly made of them is far from any notice.
+        shared = F.size(F.array_intersect(terms, known))
+        return F.arrays_overlap(terms, telling) & (shared >= min_cosine**2 * F.size(terms))
+
+    files = files.where(F.arrays_overlap(F.split(F.lower("text"), TERM), telling))
+    found = files.select("path", F.explode(F.filter(F.transform(passages(F.col("path"), F.lower("text")), terms), may_match)).alias("terms"))
+    weighed = found.select("path", F.xxhash64("terms").alias("passage"), F.explode("terms").alias("term")).distinct().join(F.broadcast(idfs), "term", "left")
+    norms = weighed.groupBy("path", "passage").agg(F.sqrt(F.sum(F.pow(F.coalesce("idf", F.lit(other)), F.lit(2)))).alias("norm"), F.collect_list("term").alias("terms"))
     scored = (
-        norms.select("path", "line", "norm", F.inline("terms"))
+        norms.select("path", "passage", "norm", F.explode("terms").alias("term"))
         .join(F.broadcast(weights), "term")
-        .groupBy("path", "line", "notice").agg((F.sum(F.col("value") * F.col("weight")) / F.first("norm")).alias("cosine"))
+        .groupBy("path", "passage", "notice").agg(F.round(F.sum("weight") / F.first("norm"), 9).alias("cosine"))
         .where(F.col("cosine") >= min_cosine)
     )
     best = scored.groupBy("path").agg(F.max(F.struct("cosine", "notice")).alias("best"))

@@ -93,7 +93,9 @@ def frequent_lines(documents: DataFrame, *, min_documents: int, min_share: float
     texts = documents.select("key", F.xxhash64("host").alias("host"), F.split(F.lower("text"), "\n").alias("all"))
     lines = texts.select("key", "host", F.posexplode("all").alias("at", "line")).where(F.trim("line") != "")
     lines = lines.select("key", "at", F.xxhash64("host", F.trim("line")).alias("line"), "host", words(F.col("line")).alias("words"))
-    pieces = lines.select("key", "host", "at", "line", F.size("words").alias("n_words"), F.explode(line_pieces(F.col("words"))).alias("piece"))
+    lines = lines.select("key", "host", "at", "line", F.size("words").alias("n_words"), line_pieces(F.col("words")).alias("pieces"))
+    # A line has one to four pieces, so those of a whole line add up to 12 parts.
+    pieces = lines.select("key", "host", "at", "line", "n_words", F.expr("12 DIV size(pieces)").alias("parts"), F.explode("pieces").alias("piece"))
     pieces = pieces.withColumn("piece", F.xxhash64("host", "piece")).drop("host")
     # Written first, so that its size is known and the pieces need no shuffle to meet it while it is small.
     common = materialize(
@@ -103,7 +105,10 @@ def frequent_lines(documents: DataFrame, *, min_documents: int, min_share: float
     shared = pieces.join(common, "piece").groupBy("key").agg(
         F.collect_set(F.struct("at", "n_words", "line")).alias("shared"),
         F.max(F.struct(size.alias("size"), "texts", "piece"))["piece"].alias("piece"),
+        F.sum("parts").alias("parts"),
+        F.bit_xor(F.xxhash64("at", "piece")).alias("together"),
     )
+    shared = shared.withColumn("piece", F.when(F.col("parts") == 12 * F.size("shared"), F.col("together")).otherwise(F.col("piece")))
     measured = F.transform("all", lambda x: F.struct(F.length(F.trim(x)).alias("length"), F.xxhash64(F.trim(x)).alias("line")))
     known = texts.select("key", "host", measured.alias("all")).join(shared, "key", "left")
     others = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), F.coalesce(F.transform("shared", lambda x: x["at"]), F.array().cast("array<int>")))
