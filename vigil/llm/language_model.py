@@ -73,9 +73,9 @@ class PairModel:
     def __init__(self, head: Head, words: LevelFilter, pairs: LevelFilter, denominator: float, prior: float):
         self.head, self.words, self.pairs, self.denominator, self.prior = head, words, pairs, denominator, prior
 
-    def probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """Of each token after the one before."""
-        at = self.head.find(np.append(END, tokens))
+    def probabilities(self, tokens: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+        """Of each token after the one before; ``at`` is the place of END and of each token in the head."""
+        at = self.head.find(np.append(END, tokens)) if at is None else at
         uses = self.head.uses[at]
         rare = at == len(self.head.hashes)
         uses[rare] = self.words.counts(np.append(END, tokens)[rare])
@@ -170,9 +170,10 @@ def score_texts(documents: DataFrame, training: Column, *, id_col: str = "doc_id
             done = 0
             for part in text_slices(batch.column("text")):
                 tokens, row = tokens_of(part)
-                n = common.counts[common.find(tokens)]
+                at = common.find(np.append(END, tokens))
+                n = common.counts[at[1:]]
                 known = n > 0
-                logs = [known, np.log10((n + 0.1) / denominator) * known, np.log10(model.probabilities(tokens)) if fits else np.zeros(len(tokens))]
+                logs = [known, np.log10((n + 0.1) / denominator) * known, np.log10(model.probabilities(tokens, at)) if fits else np.zeros(len(tokens))]
                 sums = [np.bincount(row, w, len(part)) for w in logs]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(done, len(part)), pa.array(np.bincount(row, minlength=len(part))), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],

@@ -30,6 +30,11 @@ def first_and_step(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray
     return first, mix(first) | np.uint64(1)
 
 
+def place(numbers: np.ndarray, size: np.ndarray | np.uint64) -> np.ndarray:
+    """The numbers' upper halves scaled down to below ``size``, which is much faster than a division."""
+    return (numbers >> np.uint64(32)) * size >> np.uint64(32)
+
+
 class Scale:
     """Levels of counts: each begins at about ``ratio`` times the one before, small counts have their own."""
 
@@ -52,7 +57,7 @@ def _segment(number: int, keys: np.ndarray, counts: np.ndarray, scale: Scale) ->
     for level in range(1, int(levels.max()) + 1):
         at, step = first_and_step(keys[levels >= level], level)
         for _ in range(PROBES):
-            bits[at % size] = True
+            bits[place(at, size)] = True
             at = at + step
     more = scale.values[levels] - counts
     low, group = np.unique(keys[more != 0] & np.uint64(0xFFFFFFFF), return_inverse=True)
@@ -117,15 +122,17 @@ class LevelFilter:
         """About how often each key was counted; 0 is certain, and a key never counted is rarely taken for one that was."""
         # In order, neighbouring keys read the same part of memory, and repeated ones are read once.
         keys, back = np.unique(keys, return_inverse=True)
-        segments = keys >> np.uint64(64 - self.top) if self.top else np.zeros(len(keys), np.uint64)
+        segments = (keys >> np.uint64(64 - self.top)).view(np.int64) if self.top else np.zeros(len(keys), np.int64)
         levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(left):
             level += 1
             at, step = first_and_step(keys[left], level)
             for _ in range(PROBES):
                 segment = segments[left]
-                bit = self.begins[segment] + at % self.sizes[segment]
-                found = self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
-                left, at, step = left[found], (at + step)[found], step[found]
+                bit = self.begins[segment] + place(at, self.sizes[segment])
+                found = self.bits[(bit >> np.uint64(3)).view(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+                if not found.all():
+                    left, at, step = left[found], at[found], step[found]
+                at = at + step
             levels[left] = level
         return self.values[np.minimum(levels, len(self.values) - 1)][back]

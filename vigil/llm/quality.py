@@ -93,9 +93,9 @@ def frequent_lines(documents: DataFrame, *, min_documents: int, min_share: float
     texts = documents.select("key", F.xxhash64("host").alias("host"), F.split(F.lower("text"), "\n").alias("all"))
     lines = texts.select("key", "host", F.posexplode("all").alias("at", "line")).where(F.trim("line") != "")
     lines = lines.select("key", "at", F.xxhash64("host", F.trim("line")).alias("line"), "host", words(F.col("line")).alias("words"))
-    lines = lines.select("key", "host", "at", "line", F.size("words").alias("n_words"), line_pieces(F.col("words")).alias("pieces"))
     # A line has one to four pieces, so those of a whole line add up to 12 parts.
-    pieces = lines.select("key", "host", "at", "line", "n_words", F.expr("12 DIV size(pieces)").alias("parts"), F.explode("pieces").alias("piece"))
+    parts = let(line_pieces(F.col("words")), lambda x: F.transform(x, lambda p: F.struct((12 / F.size(x)).cast("int").alias("parts"), p.alias("piece"))))
+    pieces = lines.select("key", "host", "at", "line", F.size("words").alias("n_words"), F.inline(parts))
     pieces = pieces.withColumn("piece", F.xxhash64("host", "piece")).drop("host")
     # Written first, so that its size is known and the pieces need no shuffle to meet it while it is small.
     common = materialize(
