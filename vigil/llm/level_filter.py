@@ -18,16 +18,22 @@ from pyspark.sql import functions as F
 from vigil.llm.arrays import mix
 from vigil.session import materialize
 
-#: With these, about one absent key in 270 is taken for one that was counted.
+#: With these, about one absent key in 200 is taken for one that was counted.
 BITS_PER_ENTRY, PROBES = 12, 6
+#: All probes of an entry fall into one block of so many bits, which memory delivers at once.
+BLOCK_BITS = 9
 #: Keys that a segment is planned for.
 SEGMENT_KEYS = 1 << 16
 
 
-def first_and_step(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """The probes of a key on a level are the first number and those that follow by even steps."""
-    first = mix(keys ^ np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
-    return first, mix(first) | np.uint64(1)
+def block_and_probes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """A number that picks the block of an entry, and one whose digits of ``BLOCK_BITS`` bits are its places there."""
+    block = mix(keys ^ np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+    return block, mix(block)
+
+
+def probe(probes: np.ndarray, number: int) -> np.ndarray:
+    return probes >> np.uint64(BLOCK_BITS * number) & np.uint64((1 << BLOCK_BITS) - 1)
 
 
 def place(numbers: np.ndarray, size: np.ndarray | np.uint64) -> np.ndarray:
@@ -52,13 +58,14 @@ def _segment(number: int, keys: np.ndarray, counts: np.ndarray, scale: Scale) ->
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     keys, counts = keys[first], np.add.reduceat(counts, first)
     levels = scale.level(counts)
-    size = np.uint64(64 * -(-BITS_PER_ENTRY * int(levels.sum()) // 64))
-    bits = np.zeros(int(size), bool)
+    # A few spare blocks, as the entries of a small segment spread unevenly.
+    blocks = 4 + (BITS_PER_ENTRY * int(levels.sum()) >> BLOCK_BITS)
+    bits = np.zeros(blocks << BLOCK_BITS, bool)
     for level in range(1, int(levels.max()) + 1):
-        at, step = first_and_step(keys[levels >= level], level)
-        for _ in range(PROBES):
-            bits[place(at, size)] = True
-            at = at + step
+        block, probes = block_and_probes(keys[levels >= level], level)
+        begin = place(block, np.uint64(blocks)) << np.uint64(BLOCK_BITS)
+        for i in range(PROBES):
+            bits[begin + probe(probes, i)] = True
     more = scale.values[levels] - counts
     low, group = np.unique(keys[more != 0] & np.uint64(0xFFFFFFFF), return_inverse=True)
     columns = [[number], [np.packbits(bits, bitorder="little").tobytes()], [low.astype(np.int64)], [np.bincount(group, more[more != 0], len(low))]]
@@ -107,16 +114,16 @@ class LevelFilter:
         self.top, self.values = count.bit_length() - 1, scale.values
         self.sizes = np.ones(count, np.uint64)
         parts = [np.frombuffer(b.as_py(), np.uint8) for b in rows["bits"]]
-        self.sizes[numbers] = [8 * len(p) for p in parts]
-        self.bits = np.concatenate([np.zeros(1, np.uint8), *parts])
-        # A segment without keys has one bit, the first, which is not set.
+        self.sizes[numbers] = [8 * len(p) >> BLOCK_BITS for p in parts]
+        # A segment without keys has one empty block, the first.
+        self.bits = np.concatenate([np.zeros(1 << BLOCK_BITS - 3, np.uint8), *parts])
         self.begins = np.zeros(count, np.uint64)
-        self.begins[numbers] = 8 + 8 * np.cumsum([0, *map(len, parts)])[:-1].astype(np.uint64)
+        self.begins[numbers] = (1 << BLOCK_BITS) + 8 * np.cumsum([0, *map(len, parts)])[:-1].astype(np.uint64)
 
     @property
     def size(self) -> int:
         """Bits that hold entries."""
-        return 8 * (len(self.bits) - 1)
+        return 8 * len(self.bits) - (1 << BLOCK_BITS)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """About how often each key was counted; 0 is certain, and a key never counted is rarely taken for one that was."""
@@ -126,13 +133,13 @@ class LevelFilter:
         levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(left):
             level += 1
-            at, step = first_and_step(keys[left], level)
-            for _ in range(PROBES):
-                segment = segments[left]
-                bit = self.begins[segment] + place(at, self.sizes[segment])
+            block, probes = block_and_probes(keys[left], level)
+            segment = segments[left]
+            begin = self.begins[segment] + (place(block, self.sizes[segment]) << np.uint64(BLOCK_BITS))
+            for i in range(PROBES):
+                bit = begin + probe(probes, i)
                 found = self.bits[(bit >> np.uint64(3)).view(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
                 if not found.all():
-                    left, at, step = left[found], at[found], step[found]
-                at = at + step
+                    left, begin, probes = left[found], begin[found], probes[found]
             levels[left] = level
         return self.values[np.minimum(levels, len(self.values) - 1)][back]
