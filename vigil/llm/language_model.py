@@ -30,9 +30,10 @@ PAIRS, WORDS = Scale(1.5), Scale(1.1)
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words of each text, each text closed by END, and the row of each."""
     words = words_of(texts, lower=True)
-    rows = np.concatenate([words.rows, np.arange(len(texts))])
-    order = np.argsort(rows, kind="stable")
-    return np.concatenate([words.hashes, np.full(len(texts), END)])[order], rows[order]
+    tokens = np.full(len(words.hashes) + len(texts), END)
+    # The ends of the texts before a word move it by one place each.
+    tokens[np.arange(len(words.hashes)) + words.rows] = words.hashes
+    return tokens, np.repeat(np.arange(len(texts)), np.diff(words.first) + 1)
 
 
 def pair_keys(tokens: np.ndarray) -> np.ndarray:
@@ -53,6 +54,16 @@ def _counted(texts_of: str, names: str, make) -> Iterator:
     return rows
 
 
+def _words_by_text(words: np.ndarray, rows: np.ndarray, texts: int) -> list[pa.Array]:
+    """The distinct words of each text and their number in it, as lists."""
+    order = np.lexsort((words, rows))
+    words, rows = words[order], rows[order]
+    first = np.flatnonzero((np.diff(words, prepend=END) != 0) | (np.diff(rows, prepend=-1) != 0))
+    begins = pa.array(np.searchsorted(rows[first], np.arange(texts + 1)).astype(np.int32))
+    n = np.diff(np.append(first, len(words)))
+    return [pa.ListArray.from_arrays(begins, pa.array(v)) for v in (words[first].view(np.int64), n)]
+
+
 class Head:
     """The commonest words in order of hash, with their occurrences and their uses before another word as the pairs give them."""
 
@@ -163,7 +174,7 @@ def score_texts(documents: DataFrame, training: Column, *, id_col: str = "doc_id
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score of each text, and the sums over its common words for the other columns."""
+        """Score of each text, the sums over its common words for the other columns, and its other words with their number."""
         model = shared.value
         common = model.head
         for batch in batches:
@@ -175,32 +186,22 @@ def score_texts(documents: DataFrame, training: Column, *, id_col: str = "doc_id
                 known = n > 0
                 logs = [known, np.log10((n + 0.1) / denominator) * known, np.log10(model.probabilities(tokens, at)) if fits else np.zeros(len(tokens))]
                 sums = [np.bincount(row, w, len(part)) for w in logs]
+                rare = at[1:] == len(common.hashes)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(done, len(part)), pa.array(np.bincount(row, minlength=len(part))), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                    ["id", "n_tokens", "n_known", "base_score", "score"])
+                    [batch.column("id").slice(done, len(part)), pa.array(np.bincount(row, minlength=len(part))), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
+                     *_words_by_text(tokens[rare], row[rare], len(part))],
+                    ["id", "n_tokens", "n_known", "base_score", "score", "word", "times"])
                 done += len(part)
 
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The other words of each text, with their number in it."""
-        for batch in batches:
-            done = 0
-            for texts in text_slices(batch.column("text")):
-                tokens, row = tokens_of(texts)
-                rare = shared.value.head.find(tokens) == len(shared.value.head.hashes)
-                order = np.lexsort((tokens[rare], row[rare]))
-                word, at = tokens[rare][order], row[rare][order]
-                first = np.flatnonzero((np.diff(word, prepend=END) != 0) | (np.diff(at, prepend=-1) != 0))
-                n = np.diff(np.append(first, len(word)))
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(done, len(texts)).take(pa.array(at[first])), pa.array(word[first].view(np.int64)), pa.array(n)], ["id", "word", "times"])
-                done += len(texts)
-
     kind = rows.schema["id"].dataType.simpleString()
     numbers = "n_tokens long, n_known long, base_score double, score double"
-    rare = texts.mapInArrow(rare_words, f"id {kind}, word long, times long").join(words, "word", "left")
+    # Written, so that the texts are read once for both uses.
+    found = materialize(texts.mapInArrow(scores, f"id {kind}, {numbers}, word array<long>, times array<long>"), "text_scores")
+    rare = found.select("id", F.inline(F.arrays_zip("word", "times"))).join(words, "word", "left")
     single = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(denominator))
     rest = rare.groupBy("id").agg(F.lit(0).cast("long").alias("n_tokens"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
                                   F.sum(single).alias("base_score"), F.lit(0.0).alias("score"))
-    parts = texts.mapInArrow(scores, f"id {kind}, {numbers}").unionByName(rest)
+    parts = found.drop("word", "times").unionByName(rest)
     if not fits:
         joined = joined_scores(texts, learned, words, model.denominator, prior)
         nothing = [F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known")]
