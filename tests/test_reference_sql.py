@@ -29,6 +29,8 @@ CASES = {
     jobs.signal_plausibility: sql.SIGNAL_PLAUSIBILITY_SQL,
     jobs.early_warning_table: sql.EARLY_WARNING_SQL,
     jobs.cohort_flow: sql.COHORT_FLOW_SQL,
+    jobs.arm_balance: sql.ARM_BALANCE_SQL,
+    jobs.arrest_incidence: sql.ARREST_INCIDENCE_SQL,
     jobs.signal_discrimination: sql.SIGNAL_DISCRIMINATION_SQL,
     jobs.time_spine: sql.TIME_SPINE_SQL,
     jobs.bin_mean: sql.BIN_MEAN_SQL,

@@ -197,3 +197,10 @@ def cohort_flow(procedures: DataFrame, stays: DataFrame, study: StudyDesign = DE
         [(unit, o) for unit, outcomes in FLOW_OUTCOMES.items() for o in outcomes], "unit STRING, outcome STRING"
     )
     return wanted.join(found, ["unit", "outcome"], "left").fillna(0, ["n", "n_subjects"])
+
+
+def all_anchors(procedures: DataFrame, stays: DataFrame, study: StudyDesign = DEFAULT_STUDY) -> DataFrame:
+    """Cases and every eligible control, not a sample, with their label."""
+    cases = case_cohort(procedures, stays, study)
+    controls = eligible_controls(stays, cases, study)
+    return cases.withColumn("label", F.lit(CASE_LABEL)).unionByName(controls.withColumn("label", F.lit(CONTROL_LABEL)))

@@ -45,3 +45,13 @@ def early_warning_table(
     return table.withColumn("next", following).select(
         *STAY_KEY, "hour", "hour_end", *names, hours_between("hour_end", "next").alias("hours_to_trigger")
     )
+
+
+def newest_steps(hours: DataFrame, study: StudyDesign = DEFAULT_STUDY) -> DataFrame:
+    """Add ``inputs`` to every hour that has enough hours before it: the signals of that hour and those before, newest first.
+
+    These are the input steps of the classifier, one fewer than the panel's rows of a stay.
+    """
+    recent = Window.partitionBy(*STAY_KEY).orderBy(F.desc("hour")).rowsBetween(0, study.cutoff - 1)
+    steps = F.collect_list(F.struct(*study.signal_names())).over(recent)
+    return hours.withColumn("inputs", steps).where(F.size("inputs") == study.cutoff)

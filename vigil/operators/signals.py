@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.time import bins_back, shift_hours
+from vigil.operators.ranking import auc, won_pairs
 from vigil.study import DEFAULT_STUDY, StudyDesign
 
 # Highest value of each vital sign that a patient can plausibly have; all lie above 0.
@@ -191,28 +192,13 @@ def signal_plausibility(
 def signal_discrimination(binned: DataFrame, study: StudyDesign = DEFAULT_STUDY) -> DataFrame:
     """Per signal and bin, how often a case stay's mean lies above a control stay's (ties count half).
 
-    The share of pairs comes from counts per distinct value, never from pairs.
-    Running counts are taken within unit-wide ranges of values first and then
-    over the ranges, so no task sorts all stays.
+    See ``ranking.won_pairs`` for how pairs are counted.
     """
     keys = ["signal", "bin_hour"]
     means = binned.groupBy("subject_id", "stay_id", *keys).agg(
         F.round(F.avg("valuenum"), 6).alias("value"), F.max("label").alias("label")
     ).where("value IS NOT NULL")
-    by_value = means.groupBy(*keys, F.floor("value").alias("range"), "value").agg(
-        F.count_if(F.col("label") == 1).alias("cases"), F.count_if(F.col("label") == 0).alias("controls")
-    )
-
-    def controls_below(order: str, *within: str):
-        before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("controls").over(before), F.lit(0))
-
-    wins = F.col("cases") * (controls_below("value", *keys, "range") + F.col("controls") / 2)
-    by_range = by_value.withColumn("wins", wins).groupBy(*keys, "range").agg(
-        *[F.sum(c).alias(c) for c in ("cases", "controls", "wins")]
-    )
-    total = by_range.withColumn("wins", F.col("wins") + F.col("cases") * controls_below("range", *keys)).groupBy(
-        *keys).agg(*[F.sum(c).alias(c) for c in ("cases", "controls", "wins")])
+    total = won_pairs(means, keys)
     # Bins without any value are listed too.
     names = binned.sparkSession.createDataFrame([(n,) for n in study.signals], "signal STRING")
     wanted = names.withColumn("bin_hour", F.explode(F.sequence(F.lit(0), F.lit(study.n_bins - 1))))
@@ -220,5 +206,5 @@ def signal_discrimination(binned: DataFrame, study: StudyDesign = DEFAULT_STUDY)
         *keys,
         F.coalesce("cases", F.lit(0).cast("long")).alias("n_case"),
         F.coalesce("controls", F.lit(0).cast("long")).alias("n_control"),
-        F.try_divide("wins", F.col("cases").cast("double") * F.col("controls")).alias("auc"),
+        auc().alias("auc"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators.cohort import study_cohort
-from vigil.operators.panel import signal_panel
+from vigil.operators.panel import ARM_SCOPE, signal_panel
 from vigil.operators.static import static_features, static_features_by_stay
 from vigil.session import fresh_path, materialize
 from vigil.sources.schemas import FEATURE_TABLE_SCHEMA
@@ -39,10 +39,11 @@ def feature_table(
     cohort: DataFrame | None = None,
     study: StudyDesign = DEFAULT_STUDY,
     by_stay: bool = False,
+    scope: str = ARM_SCOPE,
 ) -> DataFrame:
-    """The 16-column feature table as a lazy DataFrame."""
+    """The 16-column feature table as a lazy DataFrame; ``scope`` says whose mean fills the last gaps."""
     cohort = cohort_of(tables, study) if cohort is None else cohort
-    panel = signal_panel(tables.chartevents, cohort, study)
+    panel = signal_panel(tables.chartevents, cohort, study, scope=scope)
     if by_stay:
         static = static_features_by_stay(cohort, *static_inputs(tables))
         joined = panel.join(static, ["subject_id", "stay_id"], "left")

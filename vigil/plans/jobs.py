@@ -13,13 +13,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import binning, cohort, early_warning, panel, signals, static
+from vigil.operators import binning, cohort, early_warning, panel, reports, signals, static
 from vigil.plans import feature_table as ft
 from vigil.session import fresh_path, materialize
 from vigil.sources.schemas import schema_of
 from vigil.sources.tables import ClinicalTables
 from vigil.sources.text import read_delimited, write_delimited
-from vigil.study import CASE_LABEL, CONTROL_LABEL, DEFAULT_STUDY, single_policy
+from vigil.study import DEFAULT_STUDY, single_policy
 
 STUDY = DEFAULT_STUDY
 
@@ -28,13 +28,6 @@ def _tables(spark: SparkSession, data_dir: str) -> ClinicalTables:
     return ClinicalTables(spark, data_dir)
 
 
-def _all_anchors(t: ClinicalTables) -> DataFrame:
-    """Cases and every eligible control, not a sample, with their label."""
-    cases = cohort.case_cohort(t.procedureevents, t.icustays, STUDY)
-    controls = cohort.eligible_controls(t.icustays, cases, STUDY)
-    return cases.withColumn("label", F.lit(CASE_LABEL)).unionByName(controls.withColumn("label", F.lit(CONTROL_LABEL)))
-
-
 def _cohort(t: ClinicalTables) -> DataFrame:
     # Written once: later steps read it several times (both arms, the
     # control exclusion, the statics), and the control draw must be shared.
@@ -91,6 +84,21 @@ def cohort_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.cohort_flow(t.procedureevents, t.icustays, STUDY)
 
 
+def arm_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Static attributes of all case stays and all eligible control stays side by side."""
+    t = _tables(spark, data_dir)
+    stays = cohort.all_anchors(t.procedureevents, t.icustays, STUDY).select(*cohort.STAY_KEY, "label").distinct()
+    stays = materialize(stays, "study_stays")
+    attributes = static.static_features_by_stay(stays, *ft.static_inputs(t))
+    return reports.arm_balance(materialize(attributes.join(stays, cohort.STAY_KEY), "stay_attributes"))
+
+
+def arrest_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrests per 1000 days at risk, by care unit and day of stay."""
+    t = _tables(spark, data_dir)
+    return reports.arrest_incidence(t.procedureevents, t.icustays, STUDY)
+
+
 # Signals and bins ------------------------------------------------------
 
 
@@ -122,13 +130,13 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible look-back readings per signal, over all cases and all eligible controls."""
     t = _tables(spark, data_dir)
-    return signals.signal_plausibility(t.chartevents, _all_anchors(t).drop("label"), STUDY)
+    return signals.signal_plausibility(t.chartevents, cohort.all_anchors(t.procedureevents, t.icustays, STUDY).drop("label"), STUDY)
 
 
 def signal_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each signal separates cases from all eligible controls in each hour."""
     t = _tables(spark, data_dir)
-    return signals.signal_discrimination(_reading_bins(t, _all_anchors(t)), STUDY)
+    return signals.signal_discrimination(_reading_bins(t, cohort.all_anchors(t.procedureevents, t.icustays, STUDY)), STUDY)
 
 
 def _reading_bins(t: ClinicalTables, cohort_df: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ in the DuckDB dialect and serves as a test oracle.
 
 from __future__ import annotations
 
-from vigil.study import VITAL_SIGNS
+from vigil.study import RESUSCITATION_ITEM, VITAL_SIGNS
 
 _SIGNAL_CASE = "CASE e.itemid " + " ".join(
     f"WHEN {item} THEN '{name}'" for name, item in VITAL_SIGNS.items()
@@ -423,3 +423,48 @@ long AS (
 SELECT "column", category,
        CAST(row_number() OVER (PARTITION BY "column" ORDER BY category NULLS LAST) - 1 AS INTEGER) AS code
 FROM (SELECT DISTINCT "column", category FROM long)"""
+
+ARM_BALANCE_SQL = "WITH" + COHORT_CTES.replace("cohort AS", "sampled AS") + """,
+cohort AS (SELECT DISTINCT subject_id, stay_id, 1 AS label FROM cases
+  UNION ALL SELECT DISTINCT subject_id, stay_id, 0 FROM eligible),""" + STATIC_CTES + """,
+sizes AS (SELECT count(*) FILTER (label = 1) AS cases, count(*) FILTER (label = 0) AS controls FROM cohort),
+labelled AS (SELECT s.*, c.label FROM static_rows s JOIN cohort c USING (subject_id, stay_id)),
+long AS (
+  SELECT DISTINCT 'admission_type' AS attribute, admission_type AS category, stay_id, label FROM labelled
+  UNION ALL SELECT DISTINCT 'sex', sex, stay_id, label FROM labelled
+  UNION ALL SELECT DISTINCT 'race', race, stay_id, label FROM labelled
+  UNION ALL SELECT DISTINCT 'diagnosis', diagnosis, stay_id, label FROM labelled
+),
+shares AS (
+  SELECT attribute, category, count(*) FILTER (label = 1) AS n_case, count(*) FILTER (label = 0) AS n_control,
+    n_case / nullif(any_value(cases), 0) AS p, n_control / nullif(any_value(controls), 0) AS q
+  FROM long, sizes GROUP BY attribute, category
+),
+ages AS (SELECT DISTINCT stay_id, label, age FROM labelled)
+SELECT attribute, category, n_case, n_control, p AS case_value, q AS control_value,
+  (p - q) / nullif(sqrt((p * (1 - p) + q * (1 - q)) / 2), 0) AS std_diff
+FROM shares
+UNION ALL
+SELECT 'age', NULL, count(age) FILTER (label = 1), count(age) FILTER (label = 0),
+  avg(age) FILTER (label = 1), avg(age) FILTER (label = 0),
+  (avg(age) FILTER (label = 1) - avg(age) FILTER (label = 0))
+    / nullif(sqrt((var_pop(age) FILTER (label = 1) + var_pop(age) FILTER (label = 0)) / 2), 0)
+FROM ages"""
+
+ARREST_INCIDENCE_SQL = f"""
+WITH stays AS (
+  SELECT s.stay_id, s.first_careunit, s.intime, min(p.starttime) AS arrest, coalesce(min(p.starttime), s.outtime) AS ended
+  FROM icustays s LEFT JOIN procedureevents p ON p.subject_id = s.subject_id AND p.itemid = {RESUSCITATION_ITEM}
+    AND p.starttime BETWEEN s.intime AND s.outtime
+  WHERE s.outtime >= s.intime GROUP BY s.stay_id, s.first_careunit, s.intime, s.outtime
+),
+days AS (
+  SELECT *, intime + to_hours(24 * day) AS day_start, intime + to_hours(24 * day + 24) AS day_end
+  FROM (SELECT *, unnest(range(0, 1000)) AS day FROM stays)
+  WHERE ended >= intime + to_hours(24 * day)
+)
+SELECT first_careunit AS care_unit, CAST(day AS INTEGER) AS day, count(*) AS n_at_risk,
+  count(*) FILTER (arrest < day_end) AS n_arrests,
+  sum(epoch_us(least(day_end, ended) - day_start) / 86400e6) AS exposure_days,
+  1000 * n_arrests / nullif(exposure_days, 0) AS rate
+FROM days GROUP BY GROUPING SETS ((first_careunit, day), (day))"""
