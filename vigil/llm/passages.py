@@ -9,7 +9,9 @@ same place inside both, so only windows around shared anchors are compared in fu
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -91,24 +93,34 @@ def _without(text: str | None, spans: list[dict] | None) -> tuple[str | None, in
     """The text without the words of the spans, and their number."""
     if not spans:
         return text, 0
-    words = [m.span() for m in WORD.finditer(text)]
-    kept, done, removed = [], 0, 0
+    # Only one word is held at a time, as texts may be very long.
+    words, kept, done, removed = WORD.finditer(text), [], 0, 0
     for span in spans:
-        start, end = max(span["start"], done), min(span["end"], len(words))
+        start = max(span["start"], done)
         if start > done:
-            kept.append(text[words[done][0] : words[start - 1][1]])
-        removed += max(0, end - start)
-        done = max(done, end)
-    if done < len(words):
-        kept.append(text[words[done][0] :])
+            first = next(words)
+            last = deque(islice(words, start - done - 1), maxlen=1) or [first]
+            kept.append(text[first.start() : last[0].end()])
+        gone = sum(1 for _ in islice(words, max(0, span["end"] - start)))
+        done, removed = start + gone, removed + gone
+    rest = next(words, None)
+    if rest:
+        kept.append(text[rest.start() :])
     return "\n".join(kept), removed
 
 
+CUT = [pa.string(), pa.int64()]
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Struct of text and n_removed."""
-    pairs = [_without(t.as_py(), s.as_py()) for t, s in zip(texts, spans, strict=True)]
-    text, removed = zip(*pairs, strict=True) if pairs else ((), ())
-    return pa.StructArray.from_arrays([pa.array(text, pa.string()), pa.array(removed, pa.int64())], ["text", "n_removed"])
+    done, parts = 0, []
+    for part in text_slices(texts):
+        pairs = [_without(t.as_py(), s.as_py()) for t, s in zip(part, spans.slice(done, len(part)), strict=True)]
+        columns = zip(*pairs, strict=True)
+        parts.append(pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, CUT, strict=True)], ["text", "n_removed"]))
+        done += len(part)
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(zip(["text", "n_removed"], CUT, strict=True))))
 
 
 def remove_repeated_passages(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", result_col: str = "unique",
