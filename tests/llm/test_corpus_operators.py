@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.llm import components
+from vigil.llm import components, language_model, level_filter
 from vigil.llm.arrays import words_of
 from vigil.llm.chat import speaker_views
 from vigil.llm.components import connected_components
@@ -197,6 +197,26 @@ def test_scores_equal_exact_counts(spark, chains, empty):
     assert scores[0] == pytest.approx(scores[1], rel=0.03) and scores[0] == pytest.approx(scores[2], rel=0.03)
 
 
+def test_models_in_parts_give_the_same_scores_without_shuffling_words(spark, monkeypatch):
+    monkeypatch.setattr(level_filter, "SEGMENT_KEYS", 300)
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(900)]
+    rows = [(i, " ".join(pick.choices(words, [1 / (k + 1) for k in range(900)], k=150)), "s", 0) for i in range(12)]
+    documents = spark.createDataFrame([*rows, (41, None, "s", 0), (42, "new words", "s", 0)], SCHEMA)
+    passes = []
+    monkeypatch.setattr(language_model, "materialize", lambda df, name: passes.append(name) or materialize(df, name))
+    shuffles, scores = [], []
+    # In one part, and with a part for each segment of pairs and of rare words.
+    for most, other_passes in ((1 << 28, 0), (0, 15)):
+        passes.clear()
+        scored = score_texts(documents, F.col("doc_id") % 3 > 0, head_words=20, most_filter_bytes=most)
+        assert passes.count("part_scores") == other_passes
+        shuffles.append(scored._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        scores.append({r.doc_id: r.score for r in scored.collect()})
+    assert scores[1] == pytest.approx(scores[0], rel=1e-9)
+    assert shuffles[0] == shuffles[1]
+
+
 @pytest.mark.parametrize("shape", ["rising", "shuffled", "star", "ring"])
 def test_long_chains_are_connected_in_few_rounds(spark, shape, monkeypatch):
     ids = list(range(1000, 2000))

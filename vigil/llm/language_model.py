@@ -8,17 +8,17 @@ smoothed by the word's own share, so the probabilities after any word add up to
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from vigil.llm.arrays import mix, text_slices, words_of
-from vigil.llm.level_filter import LevelFilter, Scale, filter_bytes, write_segments
+from vigil.llm.level_filter import WHOLE, LevelFilter, Scale, filter_parts, write_segments
 from vigil.session import materialize
 
 END = np.uint64(0x2545F4914F6CDD1D)
@@ -93,19 +93,33 @@ class PairModel:
         single = (uses[1:] + 0.1) / self.denominator
         return (self.pairs.counts(pair_keys(tokens)) + self.prior * single) / (uses[:-1] + self.prior)
 
+    def logs(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """What this model adds to log10 of the probabilities of whole texts, at each of their tokens.
 
-@F.arrow_udf(DoubleType())
-def as_read(counts: pa.Array) -> pa.Array:
-    """Counts of pairs as the filter gives them back."""
-    return pa.array(PAIRS.values[PAIRS.level(counts.to_numpy())])
+        A text's tokens are also the ones that stand before its tokens, in another order.  So a token
+        gives both its own share and, as a first word, the divisor, and the sums of the texts are right.
+        """
+        if self.words.part == self.pairs.part == WHOLE:
+            return np.log10(self.probabilities(tokens, at))
+        at, keys = at[1:], pair_keys(tokens)
+        rare = at == len(self.head.hashes)
+        # Common words go with the first part of the rare ones.
+        mine = np.where(rare, self.words.holds(tokens), self.words.part[0] == 0)
+        uses = self.head.uses[at]
+        uses[rare & mine] = self.words.counts(tokens[rare & mine])
+        result = np.where(mine & (self.pairs.part[0] == 0), -np.log10(uses + self.prior), 0.0)
+        mine &= self.pairs.holds(keys)
+        result[mine] += np.log10(self.pairs.counts(keys[mine]) + self.prior * (uses[mine] + 0.1) / self.denominator)
+        return result
 
 
-def train_model(learned: DataFrame, head_words: int = 1 << 16, most_filter_bytes: int = 1 << 28, prior: float = 100.0) -> tuple[DataFrame, PairModel]:
-    """Words of the texts (word, n, uses), and the model, whose filters are empty if they would exceed ``most_filter_bytes``."""
+def train_model(learned: DataFrame, head_words: int = 1 << 16, most_filter_bytes: int = 1 << 28, prior: float = 100.0) -> tuple[DataFrame, PairModel, Iterator[PairModel]]:
+    """Words of the texts (word, n), and the model; if one of its filters exceeds ``most_filter_bytes``, its first part and the others."""
     seen = learned.mapInArrow(_counted("text", "word", lambda t: tokens_of(t)[0]), "word long, n long")
     counts = materialize(seen.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    pairs = write_segments(_pair_counts(learned), total, PAIRS)
+    pairs = learned.mapInArrow(_counted("text", "key", lambda t: pair_keys(tokens_of(t)[0])), "key long, n long")
+    pairs = write_segments(pairs, total, PAIRS)
     more = pairs.select(F.inline(F.arrays_zip("low", "more"))).groupBy("low").agg(F.sum("more").alias("more"))
     uses = F.greatest(F.lit(1), F.round(F.col("n") + F.coalesce("more", F.lit(0)))).cast("long")
     low = F.col("word").bitwiseAND(F.lit(int(LOW_HALF)))
@@ -116,36 +130,33 @@ def train_model(learned: DataFrame, head_words: int = 1 << 16, most_filter_bytes
     rare = write_segments(rare, vocabulary, WORDS)
     # Counts of rare words are read back a little higher or lower; the shares of all words must still add up to 1.
     used = words.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0] + rare.agg(F.coalesce(F.sum(F.aggregate("more", F.lit(0.0), add)), F.lit(0.0))).first()[0]
-    if filter_bytes(pairs) + filter_bytes(rare) > most_filter_bytes:
-        pairs, rare = pairs.limit(0), rare.limit(0)
-    return words, PairModel(head, LevelFilter(rare, WORDS), LevelFilter(pairs, PAIRS), used + 0.1 * (vocabulary + 1), prior)
+    # Each part of one filter meets each part of the other; the rare words need far less memory than the pairs.
+    word_parts, pair_parts = filter_parts(rare, most_filter_bytes), filter_parts(pairs, most_filter_bytes)
 
+    def models() -> Iterator[PairModel]:
+        for part in word_parts:
+            some = LevelFilter(rare, WORDS, part)
+            for pair_part in pair_parts:
+                yield PairModel(head, some, LevelFilter(pairs, PAIRS, pair_part), used + 0.1 * (vocabulary + 1), prior)
 
-def _pair_counts(learned: DataFrame) -> DataFrame:
-    """Key and number of the pairs in each slice of text."""
-    return learned.mapInArrow(_counted("text", "key", lambda t: pair_keys(tokens_of(t)[0])), "key long, n long")
+    parts = models()
+    return words.select("word", "n"), next(parts), parts
 
 
-def joined_scores(texts: DataFrame, learned: DataFrame, words: DataFrame, denominator: float, prior: float) -> DataFrame:
-    """``score`` of each id from tables of the same counts, for models that no worker can hold."""
+def _added_scores(shared: Broadcast) -> Callable:
+    """What one part of the model adds to the score of each text."""
 
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in batches:
             done = 0
             for part in text_slices(batch.column("text")):
                 tokens, row = tokens_of(part)
-                columns = [np.append(END, tokens[:-1]).view(np.int64), tokens.view(np.int64), pair_keys(tokens).view(np.int64)]
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(done, len(part)).take(pa.array(row)), *map(pa.array, columns)], ["id", "before", "word", "key"])
+                logs = model.logs(tokens, model.head.find(np.append(END, tokens)))
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(done, len(part)), pa.array(np.bincount(row, logs, len(part)))], ["id", "score"])
                 done += len(part)
 
-    pairs = _pair_counts(learned).groupBy("key").agg(F.sum("n").alias("n")).select("key", as_read("n").alias("pair"))
-    asked = texts.mapInArrow(probes, f"id {texts.schema['id'].dataType.simpleString()}, before long, word long, key long")
-    asked = asked.groupBy("id", "before", "word", "key").agg(F.count(F.lit(1)).alias("times"))
-    asked = asked.join(pairs, "key", "left").join(words.select("word", "uses"), "word", "left")
-    asked = asked.join(words.select(F.col("word").alias("before"), F.col("uses").alias("first")), "before", "left")
-    single = (F.coalesce("uses", F.lit(0)) + 0.1) / denominator
-    probability = (F.coalesce("pair", F.lit(0.0)) + prior * single) / (F.coalesce("first", F.lit(0)) + prior)
-    return asked.groupBy("id").agg(F.sum(F.col("times") * F.log10(probability)).alias("score"))
+    return rows
 
 
 def score_texts(documents: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text",
@@ -158,20 +169,20 @@ def score_texts(documents: DataFrame, training: Column, *, id_col: str = "doc_id
     ``base_score`` is exact; in ``score`` larger counts are known to about a fifth.  Every text
     ends with a token of its own.
 
-    Filters of more than ``most_filter_bytes`` do not go to the workers; the texts are then joined with
-    tables of the same counts.  ``head_words`` only decides which words are looked up fast.
+    A filter of more than ``most_filter_bytes`` goes to the workers in parts, one after another, and the texts
+    are read once for each.  ``head_words`` only decides which words are looked up fast.
 
     A null or empty text is that token alone.  Rows with the same id are scored as one
     document of all their tokens.  Without training rows all words are unknown.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     learned, texts = rows.where("training").select("text"), rows.select("id", "text")
-    words, model = train_model(learned, head_words, most_filter_bytes, prior)
+    words, model, others = train_model(learned, head_words, most_filter_bytes, prior)
     total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     denominator = total + 0.1 * (vocabulary + 1)
-    # A model of some words without any pair is one that no worker can hold.
-    fits = not total or model.pairs.size > 0
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    context = documents.sparkSession.sparkContext
+    shared = context.broadcast(model)
+    del model  # Only the workers need it, and the others come next.
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Score of each text, the sums over its common words for the other columns, and its other words with their number."""
@@ -184,7 +195,7 @@ def score_texts(documents: DataFrame, training: Column, *, id_col: str = "doc_id
                 at = common.find(np.append(END, tokens))
                 n = common.counts[at[1:]]
                 known = n > 0
-                logs = [known, np.log10((n + 0.1) / denominator) * known, np.log10(model.probabilities(tokens, at)) if fits else np.zeros(len(tokens))]
+                logs = [known, np.log10((n + 0.1) / denominator) * known, model.logs(tokens, at)]
                 sums = [np.bincount(row, w, len(part)) for w in logs]
                 rare = at[1:] == len(common.hashes)
                 yield pa.RecordBatch.from_arrays(
@@ -202,9 +213,9 @@ def score_texts(documents: DataFrame, training: Column, *, id_col: str = "doc_id
     rest = rare.groupBy("id").agg(F.lit(0).cast("long").alias("n_tokens"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
                                   F.sum(single).alias("base_score"), F.lit(0.0).alias("score"))
     parts = found.drop("word", "times").unionByName(rest)
-    if not fits:
-        joined = joined_scores(texts, learned, words, model.denominator, prior)
-        nothing = [F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known")]
-        parts = parts.unionByName(joined.select("id", *nothing, F.lit(0.0).alias("base_score"), "score"))
+    for sent in map(context.broadcast, others):
+        added = materialize(texts.mapInArrow(_added_scores(sent), f"id {kind}, score double"), "part_scores")
+        sent.destroy()
+        parts = parts.unionByName(added.select("id", *[F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known")], F.lit(0.0).alias("base_score"), "score"))
     scored = parts.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
     return scored.withColumn("train_tokens", F.lit(total).cast("long")).withColumnRenamed("id", id_col)

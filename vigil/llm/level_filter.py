@@ -24,6 +24,8 @@ BITS_PER_ENTRY, PROBES = 12, 6
 BLOCK_BITS = 9
 #: Keys that a segment is planned for.
 SEGMENT_KEYS = 1 << 16
+#: Range of all segments.
+WHOLE = (0, 1 << 62)
 
 
 def block_and_probes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,15 +70,15 @@ def _segment(number: int, keys: np.ndarray, counts: np.ndarray, scale: Scale) ->
             bits[begin + probe(probes, i)] = True
     more = scale.values[levels] - counts
     low, group = np.unique(keys[more != 0] & np.uint64(0xFFFFFFFF), return_inverse=True)
-    columns = [[number], [np.packbits(bits, bitorder="little").tobytes()], [low.astype(np.int64)], [np.bincount(group, more[more != 0], len(low))]]
+    columns = [[number], [np.packbits(bits, bitorder="little").tobytes()], [low.astype(np.int64)], [np.bincount(group, more[more != 0], len(low)).astype(np.float64)]]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["segment", "bits", "low", "more"])
 
 
 def write_segments(counts: DataFrame, keys: int, scale: Scale) -> DataFrame:
-    """The filter of a table of key and n, where a key may have several rows: segment, bits, low, more.
+    """The filter of a table of key and n, where a key may have several rows: top, segment, bits, low, more.
 
-    ``keys`` is about how many rows there are.  ``low`` and ``more`` say, for the low halves of keys, what
-    reading adds to their counts.
+    ``keys`` is about how many rows there are; the ``top`` first bits of a key are the number of its
+    segment.  ``low`` and ``more`` say, for the low halves of keys, what reading adds to their counts.
     """
     top = max(0, int(keys // SEGMENT_KEYS).bit_length())
 
@@ -97,39 +99,51 @@ def write_segments(counts: DataFrame, keys: int, scale: Scale) -> DataFrame:
 
     segment = F.shiftrightunsigned("key", 64 - top) if top else F.lit(0)
     dealt = counts.select("key", "n").repartition(segment).sortWithinPartitions("key")
-    return materialize(dealt.mapInArrow(build, "segment long, bits binary, low array<long>, more array<double>"), "filter_segments")
+    built = dealt.mapInArrow(build, "segment long, bits binary, low array<long>, more array<double>")
+    return materialize(built.select(F.lit(top).alias("top"), "*"), "filter_segments")
 
 
-def filter_bytes(segments: DataFrame) -> int:
-    return segments.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
+def filter_parts(segments: DataFrame, most_bytes: int) -> list[tuple[int, int]]:
+    """Ranges of segments, first and end, that cover all keys; each has up to ``most_bytes``, or a single segment."""
+    sizes = segments.select("segment", F.octet_length("bits").alias("size")).toArrow().sort_by("segment")
+    starts, held = [0], 0
+    for number, size in zip(sizes["segment"].to_pylist(), sizes["size"].to_pylist(), strict=True):
+        if held and held + size > most_bytes:
+            starts.append(number)
+            held = 0
+        held += size
+    return list(zip(starts, [*starts[1:], WHOLE[1]], strict=True))
 
 
 class LevelFilter:
-    """The whole filter in memory."""
+    """The filter in memory, or the part of it with the segments from ``part[0]`` to before ``part[1]``."""
 
-    def __init__(self, segments: DataFrame, scale: Scale):
-        rows = segments.select("segment", "bits").toArrow().sort_by("segment")
+    def __init__(self, segments: DataFrame, scale: Scale, part: tuple[int, int] = WHOLE):
+        chosen = segments.where(F.col("segment").between(part[0], part[1] - 1))
+        rows = chosen.select("top", "segment", "bits").toArrow().sort_by("segment")
         numbers = rows["segment"].to_numpy()
-        count = 1 << int(numbers.max(initial=0)).bit_length()
-        self.top, self.values = count.bit_length() - 1, scale.values
-        self.sizes = np.ones(count, np.uint64)
-        parts = [np.frombuffer(b.as_py(), np.uint8) for b in rows["bits"]]
+        self.top, self.part, self.values = rows["top"][0].as_py() if len(rows) else 0, part, scale.values
+        self.sizes = np.ones(1 << self.top, np.uint64)
+        parts = [np.frombuffer(b.as_buffer(), np.uint8) for b in rows["bits"]]
         self.sizes[numbers] = [8 * len(p) >> BLOCK_BITS for p in parts]
         # A segment without keys has one empty block, the first.
         self.bits = np.concatenate([np.zeros(1 << BLOCK_BITS - 3, np.uint8), *parts])
-        self.begins = np.zeros(count, np.uint64)
+        self.begins = np.zeros(1 << self.top, np.uint64)
         self.begins[numbers] = (1 << BLOCK_BITS) + 8 * np.cumsum([0, *map(len, parts)])[:-1].astype(np.uint64)
 
-    @property
-    def size(self) -> int:
-        """Bits that hold entries."""
-        return 8 * len(self.bits) - (1 << BLOCK_BITS)
+    def segments(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(64 - self.top)).view(np.int64) if self.top else np.zeros(len(keys), np.int64)
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key belongs to this part, be it counted or not."""
+        segments = self.segments(keys)
+        return (segments >= self.part[0]) & (segments < self.part[1])
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """About how often each key was counted; 0 is certain, and a key never counted is rarely taken for one that was."""
         # In order, neighbouring keys read the same part of memory, and repeated ones are read once.
         keys, back = np.unique(keys, return_inverse=True)
-        segments = (keys >> np.uint64(64 - self.top)).view(np.int64) if self.top else np.zeros(len(keys), np.int64)
+        segments = self.segments(keys)
         levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(left):
             level += 1
